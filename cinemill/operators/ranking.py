@@ -9,7 +9,8 @@
   one task, so a group holding a third of the data would sit in one task.  Instead the rows
   are range-partitioned on (group, order): a large group is cut across many partitions, each
   partition numbers its rows locally, and a small table of per-partition counts supplies the
-  offset of each piece.
+  offset of each piece.  The numbered runs are checkpointed once, so the offsets and the
+  rows read the same partitioning.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_rk_part"
-_POS = "_rk_pos"
+from cinemill.session import checkpointed
+
+PART = "_rk_part"
+POS = "_rk_pos"
 _FIRST = "_rk_first"
 _COUNT = "_rk_count"
 _BEFORE = "_rk_before"
@@ -50,13 +53,16 @@ def sorted_runs(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     position comes from ``monotonically_increasing_id``, which counts rows in the order the
     sort emits them, so no further shuffle is needed.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A fixed partition count keeps adaptive execution from merging partitions, so every
+    # branch of the plan that reads these runs sees the same partition indices.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, local)
+    return ranged.withColumn(PART, F.spark_partition_id()).withColumn(POS, local)
 
 
 def rank_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], rank_col: str, rank_type: str = "int"
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3, ... by ``order``, with no gaps or shared ranks.
 
@@ -64,22 +70,23 @@ def rank_within(
     any group size: see the module notes.  With no ``groups`` this numbers the whole table.
     """
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    runs = sorted_runs(df, keys)
-    pieces = runs.groupBy(_PART, *groups).agg(
-        F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT)
+    # Saved once so that the piece counts and the rows agree on partitions and positions.
+    runs = checkpointed(sorted_runs(df, keys))
+    pieces = runs.groupBy(PART, *groups).agg(
+        F.min(POS).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT)
     )
-    earlier = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*groups).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
-    on = runs[_PART] == offsets[_PART]
+    on = runs[PART] == offsets[PART]
     for g in groups:
         on = on & runs[g].eqNullSafe(offsets[g])
     ranked = runs.join(offsets, on, "inner").select(
         runs["*"],
-        (offsets[_BEFORE] + runs[_POS] - offsets[_FIRST] + F.lit(1)).cast("int").alias(rank_col),
+        (offsets[_BEFORE] + runs[POS] - offsets[_FIRST] + F.lit(1)).cast(rank_type).alias(rank_col),
     )
-    return ranked.drop(_PART, _POS)
+    return ranked.drop(PART, POS)
 
 
 def positions(df: DataFrame, order: Sequence[Column], pos_col: str) -> DataFrame:
     """Number all rows 1..N by ``order`` without moving the table into one task."""
-    return rank_within(df, [], order, pos_col).withColumn(pos_col, F.col(pos_col).cast("long"))
+    return rank_within(df, [], order, pos_col, "long")

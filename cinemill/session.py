@@ -49,3 +49,17 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work folder for one run of ``name``."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` once in the shared checkpoint folder and return the saved copy.
+
+    Used where one computed table feeds several branches of a plan that must agree row for
+    row (range partitions chosen by sampling would otherwise be chosen once per branch), and
+    to cut a long lineage so that a lost executor does not recompute it.
+    """
+    work_dir(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

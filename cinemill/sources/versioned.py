@@ -1,0 +1,52 @@
+"""Tables kept as numbered version folders, for jobs that replace a table they also read.
+
+A job writes its result into ``<table>/v=<n+1>`` and Spark marks the folder complete with
+``_SUCCESS`` when the write commits.  Readers take the highest complete version, so a job
+stopped half-way leaves the previous version current and a rerun simply writes again.
+Older versions are left in place for the operator to expire.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _complete_versions(spark: SparkSession, table: str) -> list[int]:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest complete version of ``table``, or None if there is none."""
+    versions = _complete_versions(spark, table)
+    return f"{table.rstrip('/')}/{_PREFIX}{versions[-1]:08d}" if versions else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next version of ``table`` and return its path."""
+    versions = _complete_versions(spark, table)
+    path = f"{table.rstrip('/')}/{_PREFIX}{(versions[-1] + 1 if versions else 1):08d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of ``table``, or None."""
+    path = current_version(spark, table)
+    return spark.read.parquet(path) if path else None
