@@ -2,6 +2,7 @@
 
 from cinemill.functions.columns import (
     WHITESPACE_CLASS,
+    exact_units,
     half_up_mean,
     half_up_mean_int,
     half_up_mean_int_sql,
@@ -14,6 +15,7 @@ from cinemill.functions.columns import (
 
 __all__ = [
     "WHITESPACE_CLASS",
+    "exact_units",
     "half_up_mean",
     "half_up_mean_int",
     "half_up_mean_int_sql",

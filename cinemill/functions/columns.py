@@ -55,9 +55,14 @@ def half_up_mean(col: Column | str, digits: int, unit_digits: int = 6) -> Column
     exactly as they are.
     """
     c = F.col(col) if isinstance(col, str) else col
-    value = nan_to_null(c)
-    units = F.round(value * F.lit(float(10 ** unit_digits))).cast("decimal(38,0)")
-    return half_up_ratio(F.sum(units), F.count(value), digits, unit_digits)
+    return half_up_ratio(F.sum(exact_units(c, unit_digits)), F.count(nan_to_null(c)), digits, unit_digits)
+
+
+def exact_units(col: Column | str, unit_digits: int = 6) -> Column:
+    """A floating-point value as an exact integer count of ``10**-unit_digits`` units
+    (``decimal(38,0)``); NaN becomes null.  Sums of these are exact."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(nan_to_null(c) * F.lit(float(10 ** unit_digits))).cast("decimal(38,0)")
 
 
 def half_up_mean_int(col: Column | str) -> Column:
