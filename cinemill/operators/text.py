@@ -29,13 +29,23 @@ def vocabulary_size(df: DataFrame, col: str) -> DataFrame:
     return tokens(df, col).agg(F.count_distinct("word").alias("vocabulary_size"))
 
 
-def vocabulary_size_approx(df: DataFrame, col: str, rsd: float = 0.004) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the number of distinct tokens.
-
-    With relative standard deviation 0.4 % the 2 % bound is five standard deviations wide;
-    the sketch has a fixed size (2^17 registers) whatever the vocabulary.
+def vocabulary_size_approx(df: DataFrame, col: str, strata: int = 1024, rsd: float = 0.02) -> DataFrame:
+    """One row: an estimate of the number of distinct tokens from fixed-size sketches.
+
+    Tokens are split by hash into ``strata`` disjoint groups and each group gets its own
+    HyperLogLog++ sketch (4096 registers at ``rsd`` 2 %); the estimates add up because the
+    groups share no token.  The errors of the groups average out, so the total behaves like
+    one sketch of ``strata * 4096`` registers (well under 0.1 % standard error, so the 2 %
+    bound is many deviations wide), while every aggregation buffer stays small enough for
+    generated code (a single sketch that precise would need 2^22 registers in one buffer).
+    Small groups fall in the sketch's linear-counting range and are counted almost exactly.
     """
-    return tokens(df, col).agg(F.approx_count_distinct("word", rsd).cast("long").alias("approx_vocabulary_size"))
+    words = tokens(df, col)
+    # Murmur3 picks the stratum; the sketches hash with xxHash64, so the two stay independent.
+    per_stratum = words.groupBy(F.pmod(F.hash("word"), F.lit(strata)).alias("_s")).agg(
+        F.approx_count_distinct("word", rsd).alias("_n")
+    )
+    return per_stratum.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("approx_vocabulary_size"))
 
 
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
