@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemill.functions import half_up_ratio
+from cinemill.operators.quantiles import exact_quantiles
 
 
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
@@ -74,16 +75,16 @@ def quantiles(
     df: DataFrame, cols: Iterable[str], probs: Sequence[float], names: Sequence[str], exact: bool = False
 ) -> DataFrame:
     """Per present column of ``cols``: one double per probability, each a value from the
-    column.  Exact gives the ceil(p * n)-th smallest value (``percentile_disc``); otherwise
-    ``percentile_approx`` within a rank error of 1 %, whose memory is bounded."""
+    column.  Exact gives the ceil(p * n)-th smallest value (distributed, see
+    ``operators.quantiles``); otherwise ``percentile_approx`` within a rank error of 1 %,
+    one scan with a bounded sketch per column."""
     present = [c for c in cols if c in df.columns]
+    if exact:
+        return exact_quantiles(df, present, probs, names)
     structs = []
     for c in present:
-        if exact:
-            qs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)") for p in probs]
-        else:
-            approx = F.percentile_approx(F.col(c), list(probs), 100)
-            qs = [approx[i] for i in range(len(probs))]
+        approx = F.percentile_approx(F.col(c), list(probs), 100)
+        qs = [approx[i] for i in range(len(probs))]
         structs.append(
             F.struct(F.lit(c).alias("column_name"), *[q.cast("double").alias(n) for q, n in zip(qs, names)])
         )

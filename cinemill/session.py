@@ -52,14 +52,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df):
-    """Materialise ``df`` once in the shared checkpoint folder and return the saved copy.
+    """Write ``df`` once as a Parquet table in the shared work folder and return it read back.
 
     Used where one computed table feeds several branches of a plan that must agree row for
     row (range partitions chosen by sampling would otherwise be chosen once per branch), and
-    to cut a long lineage so that a lost executor does not recompute it.
+    to cut a long lineage so that a lost executor does not recompute it.  Unlike an eager
+    ``checkpoint()``, which runs the plan once to count and again to save, this runs it once.
     """
-    work_dir(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "saved")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

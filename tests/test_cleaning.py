@@ -129,3 +129,19 @@ def test_cleaning_job_writes_table(spark, sf_tiny, tmp_path):
     written = spark.read.parquet(str(tmp_path / "cleaned"))
     assert multiset(written.collect()) == multiset(cc.catalog_cleaning(spark, sf_tiny).collect())
     assert "schema:" in out.getvalue() and "missing values:" in out.getvalue()
+
+
+@pytest.mark.parametrize("limit", [0, 10_000_000])
+def test_exact_quantiles_both_paths(spark, monkeypatch, limit):
+    from cinemill.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SINGLE_TASK_LIMIT", limit)
+    values = [(i % 37, float(i % 11) if i % 5 else None) for i in range(1, 2001)]
+    df = spark.createDataFrame(values, "a int, b double")
+    out = {r.column_name: r for r in quantiles.exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).collect()}
+    for col, idx in (("a", 0), ("b", 1)):
+        present = sorted(v[idx] for v in values if v[idx] is not None)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert out[col][name] == float(present[math.ceil(p * len(present)) - 1])
+    empty = quantiles.exact_quantiles(df.limit(0), ["a"], [0.5], ["m"]).collect()
+    assert [tuple(r) for r in empty] == [("a", None)]
