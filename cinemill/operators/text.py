@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemill.functions import whitespace_tokens
+from cinemill.functions import WHITESPACE_CLASS
 from cinemill.operators.ranking import top_k
 
 
 def tokens(df: DataFrame, col: str, out: str = "word") -> DataFrame:
-    """One row per token of every line of ``col``."""
-    return df.select(F.explode(whitespace_tokens(col)).alias(out))
+    """One row per token of every line of ``col``.
+
+    Splitting on runs of whitespace leaves an empty string where a line starts or ends with
+    whitespace; those are dropped after the explode, where the filter is generated code.
+    """
+    pieces = df.select(F.explode(F.split(F.col(col), WHITESPACE_CLASS + "+")).alias(out))
+    return pieces.filter(F.col(out) != F.lit(""))
 
 
 def word_count(df: DataFrame, col: str) -> DataFrame:
