@@ -1,4 +1,5 @@
-"""Monitoring the crawler: data quality per crawl day, and how ratings move between crawls.
+"""Monitoring the crawler: data quality per crawl day, how ratings move between crawls, and
+how late CSV drops arrive.
 
 Both are single aggregates (partial aggregation before the shuffle), so a busy crawl day or
 a movie crawled very often is reduced inside every map task first.
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cinemill.functions import half_up_ratio
 from cinemill.plans.catalog_analysis import MIN_YEAR, UNKNOWN, read_catalog
+from cinemill.plans.catalog_ingest import parsed_records
+from cinemill.sources.tables import read_table
 
 
 def _share(count: str) -> F.Column:
@@ -43,6 +46,28 @@ def catalog_quality_by_crawl_day(spark: SparkSession, base_dir: str) -> DataFram
     return quality_by_crawl_day_of(read_catalog(spark, base_dir))
 
 
+def drop_latency_of(drops: DataFrame) -> DataFrame:
+    """Per drop: its good records, the latest crawl time among them, and the hours from that
+    crawl to the drop's arrival (null when no good record has a crawl time)."""
+    good = parsed_records(drops).filter("good")
+    per_file = good.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("good_records"), F.max("crawled_at").alias("latest_crawl")
+    )
+    files = drops.select("file_id", "file_name", "dropped_at")
+    out = files.join(per_file, "file_id", "left")
+    seconds = F.expr("timestampdiff(MICROSECOND, latest_crawl, dropped_at)") / F.lit(3.6e9)
+    return out.select(
+        "file_id", "file_name", "dropped_at",
+        F.coalesce("good_records", F.lit(0)).alias("good_records"),
+        "latest_crawl", seconds.alias("lag_hours"),
+    )
+
+
+def csv_drop_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after its latest crawl each CSV drop arrived, to watch the crawler's lag."""
+    return drop_latency_of(read_table(spark, base_dir, "catalog_csv"))
+
+
 def rating_drift_of(catalog: DataFrame) -> DataFrame:
     """Per movie with at least two distinct crawl times: its first and latest crawl's score
     and rating count, and the change between them.  Among rows of one crawl time, the one

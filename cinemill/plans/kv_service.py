@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemill.functions import half_up_ratio
 from cinemill.operators import keyed
 from cinemill.sources.tables import read_table
 
@@ -61,6 +62,24 @@ def kv_read_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_of(read_table(spark, base_dir, "kv_writes"), read_table(spark, base_dir, "kv_reads"))
 
 
+def hot_keys_of(writes: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per key seen in either log: writes and reads (a record delivered twice counts once)
+    and the key's share of all traffic in percent (half up, 2 decimals), busiest first."""
+    w = writes.select("key", "write_id").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("writes"))
+    r = reads.select("key", "read_id").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("reads"))
+    both = w.join(r, "key", "full").select(
+        "key", F.coalesce("writes", F.lit(0)).alias("writes"), F.coalesce("reads", F.lit(0)).alias("reads")
+    )
+    total = both.agg(F.sum(F.col("writes") + F.col("reads"))).scalar()
+    share = half_up_ratio((F.col("writes") + F.col("reads")) * F.lit(10000), total, 2, 2)
+    return both.withColumn("traffic_percent", share).orderBy(F.col("traffic_percent").desc(), "key")
+
+
+def kv_hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic per key, to size the service for its hottest keys."""
+    return hot_keys_of(read_table(spark, base_dir, "kv_writes"), read_table(spark, base_dir, "kv_reads"))
+
+
 def apply_writes_job(spark: SparkSession, writes_path: str, state_path: str) -> DataFrame:
     """Fold a SET log (Parquet) into the state table at ``state_path``.
 
@@ -123,3 +142,13 @@ FROM (SELECT DISTINCT ON (read_id) read_id, key, read_at FROM kv_reads) r
 ASOF LEFT JOIN (SELECT DISTINCT key, value, set_at, write_id FROM kv_writes
                 QUALIFY row_number() OVER (PARTITION BY key, set_at ORDER BY write_id DESC) = 1) w
   ON r.key = w.key AND r.read_at >= w.set_at"""
+
+KV_HOT_KEYS_DUCKDB = """
+WITH w AS (SELECT key, count(DISTINCT write_id) AS writes FROM kv_writes GROUP BY key),
+     r AS (SELECT key, count(DISTINCT read_id) AS reads FROM kv_reads GROUP BY key),
+     b AS (SELECT coalesce(w.key, r.key) AS key, CAST(coalesce(writes, 0) AS BIGINT) AS writes,
+                  CAST(coalesce(reads, 0) AS BIGINT) AS reads FROM w FULL JOIN r ON w.key = r.key)
+SELECT key, writes, reads,
+  CAST((2 * 10000 * (writes + reads) + (SELECT sum(writes + reads) FROM b))
+       // (2 * (SELECT sum(writes + reads) FROM b)) AS DOUBLE) / 100 AS traffic_percent
+FROM b"""

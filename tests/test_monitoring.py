@@ -20,3 +20,28 @@ def test_quality_counts_add_up(spark, sf_small):
     total = cm.read_catalog(spark, sf_small).count()
     assert sum(r.rows for r in days) == total
     assert all(r.unrated <= r.rows and 0 <= r.unrated_percent <= 100 for r in days)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_hot_keys_match_duckdb(spark, data_root, sf):
+    from cinemill.plans import kv_service
+
+    folder = f"{data_root}/{sf}"
+    assert_matches_duckdb(kv_service.kv_hot_keys(spark, folder), folder, kv_service.KV_HOT_KEYS_DUCKDB)
+
+
+def test_drop_latency_agrees_with_ingested_records(spark, sf_small):
+    from cinemill.plans import catalog_ingest
+
+    latency = {r.file_id: r for r in cm.csv_drop_latency(spark, sf_small).collect()}
+    records = catalog_ingest.catalog_csv_ingest(spark, sf_small).collect()
+    drops = {r.file_id: r.dropped_at for r in catalog_ingest.drops_table(spark, sf_small).collect()}
+    assert set(latency) == set(drops)
+    for file_id, row in latency.items():
+        mine = [r for r in records if r.file_id == file_id]
+        assert row.good_records == len(mine)
+        times = [r.crawled_at for r in mine if r.crawled_at is not None]
+        latest = max(times) if times else None
+        assert row.latest_crawl == latest
+        if latest is not None:
+            assert abs(row.lag_hours - (drops[file_id] - latest).total_seconds() / 3600) < 1e-9
