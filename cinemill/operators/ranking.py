@@ -46,17 +46,25 @@ def top_k_within(
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def sorted_runs(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sorted_runs(df: DataFrame, order: Sequence[Column], fixed: bool = True) -> DataFrame:
     """Range-partition ``df`` on ``order`` and sort each partition.
 
     Adds the partition index and each row's 0-based position inside its partition.  The
     position comes from ``monotonically_increasing_id``, which counts rows in the order the
     sort emits them, so no further shuffle is needed.
+
+    With ``fixed`` the partition count is the session's shuffle partition count, which
+    adaptive execution leaves alone, so every branch of a plan that reads these runs sees
+    the same partition indices.  Callers that save the runs before reading them twice pass
+    ``fixed=False`` and let adaptive execution merge small partitions (large ones, such as
+    the pieces of a hot key, stay apart).
     """
-    # A fixed partition count keeps adaptive execution from merging partitions, so every
-    # branch of the plan that reads these runs sees the same partition indices.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    if fixed:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = df.repartitionByRange(parts, *order)
+    else:
+        ranged = df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return ranged.withColumn(PART, F.spark_partition_id()).withColumn(POS, local)
 
@@ -71,7 +79,7 @@ def rank_within(
     """
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     # Saved once so that the piece counts and the rows agree on partitions and positions.
-    runs = checkpointed(sorted_runs(df, keys))
+    runs = checkpointed(sorted_runs(df, keys, fixed=False))
     pieces = runs.groupBy(PART, *groups).agg(
         F.min(POS).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT)
     )

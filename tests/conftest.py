@@ -34,3 +34,14 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_tiny(data_root) -> str:
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(params=["merged", "split"])
+def partition_layout(request, spark):
+    """Runs a test twice: once with adaptive merging of small partitions, and once with it
+    off so that even small inputs are cut into many range partitions."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true" if request.param == "merged" else "false")
+    yield request.param
+    spark.conf.set(key, before)

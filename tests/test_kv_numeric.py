@@ -35,7 +35,7 @@ def test_same_set_at_goes_to_greater_write_id(spark):
     assert kv.state_of(writes).first().value == "late"
 
 
-def test_replay_brute_force_with_hot_key(spark):
+def test_replay_brute_force_with_hot_key(spark, partition_layout):
     # Made-up service log: one hot key, late and repeated writes, reads before any write.
     ws = [(i, "hot" if i % 3 else f"k{i % 7}", f"v{i}", (i * 37) % 500) for i in range(300)]
     ws += ws[:20]

@@ -20,7 +20,7 @@ def _skewed(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "g string, score int, id int"), rows
 
 
-def test_rank_within_matches_brute_force(spark):
+def test_rank_within_matches_brute_force(spark, partition_layout):
     df, rows = _skewed(spark)
     out = ranking.rank_within(df, ["g"], [F.col("score").desc(), F.col("id").asc()], "rank").collect()
     expected = []
@@ -33,7 +33,7 @@ def test_rank_within_matches_brute_force(spark):
     assert multiset(out) == multiset(expected)
 
 
-def test_positions_number_whole_table(spark):
+def test_positions_number_whole_table(spark, partition_layout):
     df = spark.range(0, 2500).select((F.col("id") * 7 % 2500).alias("k"))
     out = ranking.positions(df, [F.col("k").asc()], "n").collect()
     assert sorted((r.k, r.n) for r in out) == [(k, k + 1) for k in range(2500)]
