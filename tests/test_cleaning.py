@@ -145,3 +145,12 @@ def test_exact_quantiles_both_paths(spark, monkeypatch, limit):
             assert out[col][name] == float(present[math.ceil(p * len(present)) - 1])
     empty = quantiles.exact_quantiles(df.limit(0), ["a"], [0.5], ["m"]).collect()
     assert [tuple(r) for r in empty] == [("a", None)]
+
+
+@pytest.mark.parametrize("header", ['﻿id,name\n', '﻿"id","name"\n'])
+def test_read_csv_drops_byte_order_mark(spark, tmp_path, header):
+    path = tmp_path / "bom.csv"
+    path.write_text(header + '1,"a, ""b"""\n2,\n', encoding="utf-8")
+    df = read_csv(spark, str(path), null_value=None)
+    assert df.columns == ["id", "name"]
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 'a, "b"'), (2, None)]
