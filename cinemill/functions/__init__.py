@@ -9,8 +9,6 @@ from cinemill.functions.columns import (
     half_up_mean_sql,
     half_up_ratio,
     nan_to_null,
-    not_nan,
-    whitespace_tokens,
 )
 
 __all__ = [
@@ -22,6 +20,4 @@ __all__ = [
     "half_up_mean_sql",
     "half_up_ratio",
     "nan_to_null",
-    "not_nan",
-    "whitespace_tokens",
 ]

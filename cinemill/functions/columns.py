@@ -24,12 +24,6 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def not_nan(col: Column | str) -> Column:
-    """True unless the value is NaN; nulls stay null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return ~F.isnan(c)
-
-
 def half_up_ratio(total: Column, n: Column, digits: int, unit_digits: int = 0) -> Column:
     """Exact ``total / n`` rounded half away from zero to ``digits`` decimals, as a double.
 
@@ -92,9 +86,3 @@ def _half_up_ratio_sql(total: str, n: str, digits: int, unit_digits: int) -> str
         f"CASE WHEN {n} > 0 THEN signum({total}) * "
         f"div(abs({total}) * 2 + {denominator}, {denominator} * 2) / {float(10 ** digits)}D END"
     )
-
-
-def whitespace_tokens(col: Column | str) -> Column:
-    """Array of the maximal runs of non-whitespace characters (see ``WHITESPACE_CLASS``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.filter(F.split(c, WHITESPACE_CLASS + "+"), lambda t: t != F.lit(""))

@@ -31,11 +31,11 @@ def test_clean_edge(spark):
 
 def test_median_cases(spark):
     df = spark.createDataFrame([(y,) for y in [1991, 1992, 1993, 1994, None]], "year int")
-    out = cleaning.impute_median(df, "year", above=1800, default=2000, minimum=1800).collect()
+    out = cleaning.impute_median(df, "year", above=1800, default=2000).collect()
     assert sorted(r.year for r in out) == [1991, 1992, 1992, 1993, 1994]
-    old = spark.createDataFrame([(1700,), (None,)], "year int")
-    out = cleaning.impute_median(old, "year", above=1800, default=2000, minimum=1800).collect()
-    assert [r.year for r in out] == [2000, 2000]
+    old = cleaning.null_below(spark.createDataFrame([(1700,), (None,), (1800,)], "year int"), "year", 1800)
+    out = cleaning.impute_median(old, "year", above=1800, default=2000).collect()
+    assert sorted(r.year for r in out) == [1800, 2000, 2000]
 
 
 def test_cleaning_is_idempotent(spark, sf_small):
