@@ -54,7 +54,7 @@ def matrix_vector_all_probes(spark: SparkSession, base_dir: str) -> DataFrame:
             F.pmod(F.xxhash64("vector_id"), F.lit(groups)).alias("_g"), "vector_id", F.col("vals").alias("_vec")
         )
         copies = rows.select("row_id", F.col("vals").alias("_row"),
-                             F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long").alias("_g"))
+                             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("_g"))
         paired = copies.join(grouped, "_g")
     return paired.select("row_id", "vector_id", numeric.checked_dot(F.col("_row"), F.col("_vec")).alias("y"))
 
