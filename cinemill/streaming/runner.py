@@ -46,11 +46,24 @@ def log_batches(log_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder)
+    unless a state store has been chosen already: running word counts and per-key state
+    grow with the number of distinct keys and should not live on the executor heap."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def run_until_caught_up(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str, output_mode: str = "update"
 ) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint_dir``
     so that a later run (or a restart after a failure) continues where this one ended."""
+    prefer_rocksdb_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(sink)
