@@ -1,13 +1,17 @@
-"""Tables kept as numbered version folders, for jobs that replace a table they also read.
+"""Tables kept as numbered version folders, and output written as separate run folders.
 
-A job writes its result into ``<table>/v=<n+1>`` and Spark marks the folder complete with
-``_SUCCESS`` when the write commits.  Readers take the highest complete version, so a job
-stopped half-way leaves the previous version current and a rerun simply writes again.
-Older versions are left in place for the operator to expire.
+Nothing here deletes or replaces a folder.  A job that replaces a table it also reads writes
+the next version into ``<table>/v=<n>``, where n is one more than any version folder present
+(finished or not); Spark marks the folder complete with ``_SUCCESS`` when the write commits,
+and readers take the highest complete version.  A job stopped half-way leaves the previous
+version current, and a rerun writes a new version beside the unfinished one.  Older
+versions are left for the operator to expire.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -19,30 +23,47 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _complete_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
+def child_folders(spark: SparkSession, root: str, prefix: str) -> list[tuple[str, bool]]:
+    """(name, complete) of the folders in ``root`` whose names start with ``prefix``; a folder
+    is complete when it holds ``_SUCCESS``.  Empty when ``root`` does not exist."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
         return []
     found = []
-    for status in fs.listStatus(root):
+    for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[len(_PREFIX):]))
+        if status.isDirectory() and name.startswith(prefix):
+            found.append((name, bool(fs.exists(status.getPath().suffix("/_SUCCESS")))))
     return sorted(found)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` has committed."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    out = []
+    for name, complete in child_folders(spark, table, _PREFIX):
+        digits = name[len(_PREFIX):]
+        if digits.isdigit():
+            out.append((int(digits), complete))
+    return sorted(out)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest complete version of ``table``, or None if there is none."""
-    versions = _complete_versions(spark, table)
-    return f"{table.rstrip('/')}/{_PREFIX}{versions[-1]:08d}" if versions else None
+    complete = [n for n, done in _versions(spark, table) if done]
+    return f"{table.rstrip('/')}/{_PREFIX}{complete[-1]:08d}" if complete else None
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str) -> str:
-    """Write ``df`` as the next version of ``table`` and return its path."""
-    versions = _complete_versions(spark, table)
-    path = f"{table.rstrip('/')}/{_PREFIX}{(versions[-1] + 1 if versions else 1):08d}"
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new version of ``table`` (never over an existing folder) and return
+    its path."""
+    versions = _versions(spark, table)
+    path = f"{table.rstrip('/')}/{_PREFIX}{(versions[-1][0] + 1 if versions else 1):08d}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -50,3 +71,8 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of ``table``, or None."""
     path = current_version(spark, table)
     return spark.read.parquet(path) if path else None
+
+
+def new_run_folder(root: str) -> str:
+    """A folder name under ``root`` that no earlier run has used."""
+    return f"{root.rstrip('/')}/run={uuid.uuid4().hex}"

@@ -2,13 +2,15 @@
 
 Each job reads a table as a stream of files, keeps its running result in Spark's state store
 (checkpointed), and hands every micro-batch's changed rows to ``foreachBatch``, which writes
-them into ``<log>/batch_id=<n>``.  A batch folder is overwritten when a batch is replayed after
-a restart, so every batch is recorded exactly once; the current result is the newest row of
-each key across the batch folders.
+them into a new folder ``<log>/batch_id=<n>/attempt=<id>``.  A batch replayed after a restart
+writes a second attempt with the same rows; readers keep one attempt per batch, so every
+batch counts exactly once and no folder is ever replaced.  The current result is the newest
+row of each key across the batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +37,28 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int =
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
+def batch_folder(log_dir: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``."""
+    return f"{log_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def log_batches(log_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own folder, idempotently."""
+    """A ``foreachBatch`` function writing each micro-batch into a new attempt folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{log_dir}/batch_id={batch_id}"
-        )
+        batch.write.mode("errorifexists").parquet(batch_folder(log_dir, batch_id))
 
     return write
 
 
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All logged rows with their ``batch_id``, one attempt per batch (the smallest id among
+    the attempts that wrote rows; attempts of one batch hold the same rows)."""
+    log = spark.read.parquet(log_dir)
+    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return log.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+
+
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -78,7 +91,7 @@ def run_until_caught_up(
 
 def latest_rows(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The newest logged row of every key (by batch), as ``cols``."""
-    log = spark.read.parquet(log_dir)
+    log = read_log(spark, log_dir)
     if not keys:
         return log.orderBy(F.col("batch_id").desc()).limit(1).select(*cols)
     return winner_per_key(log, list(keys), [-F.col("batch_id")], list(cols))

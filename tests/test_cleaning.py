@@ -126,7 +126,11 @@ def test_cleaning_job_writes_table(spark, sf_tiny, tmp_path):
 
     out = io.StringIO()
     cc.run(spark, sf_tiny, str(tmp_path / "cleaned"), out=out)
-    written = spark.read.parquet(str(tmp_path / "cleaned"))
+    cc.run(spark, sf_tiny, str(tmp_path / "cleaned"), out=out)
+    from cinemill.sources.versioned import current_version
+
+    assert current_version(spark, str(tmp_path / "cleaned")).endswith("v=00000002")
+    written = spark.read.parquet(current_version(spark, str(tmp_path / "cleaned")))
     assert multiset(written.collect()) == multiset(cc.catalog_cleaning(spark, sf_tiny).collect())
     assert "schema:" in out.getvalue() and "missing values:" in out.getvalue()
 
