@@ -56,3 +56,20 @@ def test_late_and_repeated_writes_in_later_batches(spark, sf_small, tmp_path):
         run_until_caught_up(jobs.kv_state_stream_of(read_stream(spark, base, "kv_writes")), log_batches(log), checkpoint)
     final = latest_rows(spark, log, ["key"], ["key", "value", "set_at", "write_id"])
     assert multiset(final.collect()) == multiset(kv_service.kv_apply_writes(spark, sf_small).collect())
+
+
+def test_drop_ingest_restart(spark, sf_small, tmp_path):
+    drops = spark.read.parquet(f"{sf_small}/catalog_csv.parquet")
+    base = str(tmp_path / "landing")
+    table = f"{base}/catalog_csv.parquet"
+    root = str(tmp_path / "ingest")
+    first_id = drops.agg(F.min("file_id")).first()[0]
+    _land(spark, drops.filter(F.col("file_id") == first_id), table)
+    jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
+    jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
+    _land(spark, drops.filter(F.col("file_id") != first_id), table)
+    jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
+    records = jobs.read_log(spark, f"{root}/records").drop("batch_id")
+    rejects = jobs.read_log(spark, f"{root}/rejects").drop("batch_id")
+    assert multiset(records.collect()) == multiset(catalog_ingest.catalog_csv_ingest(spark, sf_small).collect())
+    assert multiset(rejects.collect()) == multiset(catalog_ingest.catalog_csv_rejects(spark, sf_small).collect())
