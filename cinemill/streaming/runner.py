@@ -5,7 +5,8 @@ Each job reads a table as a stream of files, keeps its running result in Spark's
 them into a new folder ``<log>/batch_id=<n>/attempt=<id>``.  A batch replayed after a restart
 writes a second attempt with the same rows; readers keep one attempt per batch, so every
 batch counts exactly once and no folder is ever replaced.  The current result is the newest
-row of each key across the batches.
+row of each key across the batches; ``compact_log`` saves it as a snapshot so that later
+reads only look at the batches logged after it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemill.operators.keyed import winner_per_key
+from cinemill.sources.versioned import child_folders
 from cinemill.sources.tables import table_path
 
 
@@ -89,9 +91,55 @@ def run_until_caught_up(
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def _snapshots_dir(log_dir: str) -> str:
+    return f"{log_dir.rstrip('/')}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
+    """(last batch covered, path) of the newest complete snapshot, or None."""
+    done = []
+    for name, complete in child_folders(spark, _snapshots_dir(log_dir), "upto="):
+        upto = name[len("upto="):].split("-", 1)[0]
+        if complete and upto.isdigit():
+            done.append((int(upto), f"{_snapshots_dir(log_dir)}/{name}"))
+    return max(done) if done else None
+
+
 def latest_rows(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """The newest logged row of every key (by batch), as ``cols``."""
-    log = read_log(spark, log_dir)
+    """The newest logged row of every key (by batch), as ``cols``.
+
+    Starts from the newest complete snapshot (see :func:`compact_log`) and reads only the
+    batches logged after it; the batch number is a folder name, so older batches are not
+    even listed for reading.
+    """
+    return _latest_with_batch(spark, log_dir, keys, cols).select(*cols)
+
+
+def _latest_with_batch(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    log = read_log(spark, log_dir).select(*cols, "batch_id")
+    snapshot = _newest_snapshot(spark, log_dir)
+    if snapshot is not None:
+        upto, path = snapshot
+        log = spark.read.parquet(path).select(*cols, "batch_id").unionByName(
+            log.filter(F.col("batch_id") > F.lit(upto))
+        )
     if not keys:
-        return log.orderBy(F.col("batch_id").desc()).limit(1).select(*cols)
-    return winner_per_key(log, list(keys), [-F.col("batch_id")], list(cols))
+        return log.orderBy(F.col("batch_id").desc()).limit(1)
+    return winner_per_key(log, list(keys), [-F.col("batch_id")], [*cols, "batch_id"])
+
+
+def compact_log(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> str | None:
+    """Write the current result, with the batch each row came from, as a snapshot covering
+    every batch logged so far; later reads start from it.  Returns the newest snapshot's
+    path, or None when nothing has been logged.  Each snapshot is a new folder beside the
+    log (an unfinished one is ignored by readers)."""
+    newest = read_log(spark, log_dir).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return None
+    existing = _newest_snapshot(spark, log_dir)
+    if existing is not None and existing[0] >= newest:
+        return existing[1]
+    current = _latest_with_batch(spark, log_dir, keys, cols).filter(F.col("batch_id") <= F.lit(newest))
+    path = f"{_snapshots_dir(log_dir)}/upto={newest}-{uuid.uuid4().hex[:12]}"
+    current.write.mode("errorifexists").parquet(path)
+    return path

@@ -73,3 +73,28 @@ def test_drop_ingest_restart(spark, sf_small, tmp_path):
     rejects = jobs.read_log(spark, f"{root}/rejects").drop("batch_id")
     assert multiset(records.collect()) == multiset(catalog_ingest.catalog_csv_ingest(spark, sf_small).collect())
     assert multiset(rejects.collect()) == multiset(catalog_ingest.catalog_csv_rejects(spark, sf_small).collect())
+
+
+def test_compacted_log_reads_the_same(spark, sf_small, tmp_path):
+    from cinemill.streaming.runner import compact_log
+
+    lines = spark.read.parquet(f"{sf_small}/corpus_lines.parquet")
+    base = str(tmp_path / "landing")
+    table = f"{base}/corpus_lines.parquet"
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    for part in range(3):
+        _land(spark, lines.filter(F.col("line_id") % 3 == part), table)
+        run_until_caught_up(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), log_batches(log), checkpoint)
+        assert compact_log(spark, log, ["word"], ["word", "count"]) is not None
+        assert compact_log(spark, log, ["word"], ["word", "count"]) is not None
+    final = latest_rows(spark, log, ["word"], ["word", "count"])
+    assert multiset(final.collect()) == multiset(word_count.word_counts(spark, sf_small).collect())
+    hits = str(tmp_path / "hits")
+    points = spark.read.parquet(f"{sf_small}/sample_points.parquet")
+    _land(spark, points, f"{base}/sample_points.parquet")
+    run_until_caught_up(jobs.hit_counts_stream_of(read_stream(spark, base, "sample_points")), log_batches(hits),
+                        str(tmp_path / "hits_checkpoint"))
+    compact_log(spark, hits, [], ["hits", "total"])
+    row = latest_rows(spark, hits, [], ["hits", "total"]).first()
+    whole = compute_demos.pi_hit_ratio(spark, sf_small).first()
+    assert (row.hits, row.total) == (whole.hits, whole.total)
