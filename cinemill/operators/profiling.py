@@ -1,7 +1,8 @@
 """Table profiles: row count, missing values, summary statistics, quantiles and a preview.
 
-Each profile is a single aggregate over all requested columns (one scan of the table),
-reshaped into one row per column with ``inline``; no per-column jobs.
+Missing values, summary statistics and approximate quantiles are each a single aggregate
+over all requested columns (one scan of the table), reshaped into one row per column with
+``inline``; exact quantiles share one pass over all columns as well.  No per-column jobs.
 """
 
 from __future__ import annotations
