@@ -113,3 +113,10 @@ def test_all_probes_grouped_path_equals_shipped_path(spark, sf_small, monkeypatc
         one = cdm.matrix_vector_product(spark, sf_small, vector_id).collect()
         assert multiset((r.row_id, r.y) for r in one) == multiset(
             (r.row_id, r.y) for r in shipped if r.vector_id == vector_id)
+
+
+def test_state_as_of_includes_the_moment(spark):
+    moment = T0 + dt.timedelta(seconds=10)
+    writes = _writes(spark, [(1, "k", "before", 5), (2, "k", "at", 10), (3, "k", "after", 10.000001), (4, "j", "late", 11)])
+    state = kv.state_of(writes, F.lit(moment).cast("timestamp_ntz")).collect()
+    assert [(r.key, r.value) for r in state] == [("k", "at")]
