@@ -76,17 +76,20 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     lines = _named_suffixes(lines, min_words, "down").withColumn("block0", F.reverse("block0"))
     lines = _named_suffixes(lines, min_words, "up").withColumn("size", F.size("lines"))
 
-    def span(x: Column, i: Column) -> Column:
+    def span(x: Column, i: Column, name: Column | None = None) -> Column:
         return F.struct(
-            x["name"].alias("name"), F.get("lines", i)["line"].alias("first"),
+            (x["name"] if name is None else name).alias("name"), F.get("lines", i)["line"].alias("first"),
             (F.get("lines", i + x["n"] - F.lit(1))["line"] + F.lit(1)).alias("end"),
         )
 
-    # A suffix of one line is the same in both directions and is named once.
+    # A suffix of one line is the same in both directions and is named once.  Longer ones that
+    # were read upwards get names of their own, as their lines come in reverse order.
     spans = F.concat(
-        F.filter(F.transform("down", span), lambda x: x["name"].isNotNull()),
+        F.filter(F.transform("down", lambda x, i: span(x, i)), lambda x: x["name"].isNotNull()),
         F.filter(
-            F.transform("up", lambda x, i: F.when(x["n"] > 1, span(x, F.col("size") - i - x["n"]))),
+            F.transform("up", lambda x, i: F.when(
+                x["n"] > 1, span(x, F.col("size") - i - x["n"], F.xxhash64(x["name"]))
+            )),
             lambda x: x["name"].isNotNull(),
         ),
     )
