@@ -24,7 +24,8 @@ def _named_suffixes(lines: DataFrame, min_words: int, direction: str) -> DataFra
     """Adds ``direction``: for each line of ``block0``, its suffix's name and length in lines up
     to ``min_words`` words, or null if the sequence ends before.
 
-    ``block<k>`` holds the name and the words of the 2**k lines from each line on.
+    ``block<k>`` holds the name and the words of the 2**k lines from each line on, or null if
+    they are ``min_words`` words or more, or beyond the end.
     """
     levels = max(0, (min_words - 1).bit_length())
     for k in range(1, levels):
@@ -32,7 +33,7 @@ def _named_suffixes(lines: DataFrame, min_words: int, direction: str) -> DataFra
 
         def joined(x: Column, i: Column) -> Column:
             other = F.get(half, i + F.lit(step))
-            return F.when(other.isNotNull(), F.struct(
+            return F.when(x["words"] + other["words"] < min_words, F.struct(
                 F.xxhash64(x["name"], other["name"]).alias("name"), (x["words"] + other["words"]).alias("words")
             ))
 
@@ -44,8 +45,7 @@ def _named_suffixes(lines: DataFrame, min_words: int, direction: str) -> DataFra
 
         def longer(x: Column, i: Column) -> Column:
             more = F.get(block, i + x["n"])
-            fits = more.isNotNull() & (x["words"] + more["words"] < min_words)
-            return F.when(fits, F.struct(
+            return F.when(x["words"] + more["words"] < min_words, F.struct(
                 F.xxhash64(x["name"], more["name"]).alias("name"), (x["words"] + more["words"]).alias("words"),
                 (x["n"] + F.lit(step)).alias("n"),
             )).otherwise(x)
@@ -65,7 +65,8 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     """The maximal runs of lines that occur earlier: one row per document that has any, with its
     ``id``, ``text_hash`` and the sorted array ``runs`` of ``first`` line and ``end`` (from 0)."""
     numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("line"), F.xxhash64(F.trim(x)).alias("name"), F.regexp_count(x, F.lit(r"\S+")).alias("words")
+        i.alias("line"), F.xxhash64(F.trim(x)).alias("name"),
+        F.size(F.array_remove(F.split(F.replace(x, F.lit("\t"), F.lit(" ")), " "), "")).alias("words"),
     ))
     lines = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -117,7 +118,7 @@ def remove_repeated_lines(
     removed runs of lines as ``first`` and ``end``, counted from 0 (empty where none).
 
     A run is a sequence of whole lines that together hold at least ``min_words`` words (what
-    stands between blanks).  Earlier means in a document with a smaller id, or further up in
+    stands between spaces and tabs).  Earlier means in a document with a smaller id, or further up in
     the same one; the first occurrence always stays.  Blanks around a line do not count, and
     blank lines inside a removed run go with it.  A document whose lines are all copies ends up
     with an empty text.  Null and empty texts are returned as they are, rows that repeat both
