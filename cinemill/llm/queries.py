@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import decontamination, license_scan, line_dedup, packing, url_filter, warc
+from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, packing, url_filter, warc
 from cinemill.session import fresh_dir
 from cinemill.sources.tables import read_table
 
@@ -31,6 +31,13 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read_table(spark, base_dir, "documents"))
 
 
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well a language model of nine tenths of the documents predicts each document."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return lm_scoring.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document, with its place in a training sequence."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer_file(), with_ids=False)
@@ -71,3 +78,13 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licence notices of every document."""
     return license_scan.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by a model of three quarters of the labelled ones."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares"
+    )
