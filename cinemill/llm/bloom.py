@@ -33,10 +33,10 @@ def build_filter(keys: DataFrame, column: str, log2_blocks: int = LOG2_BLOCKS) -
         keys.where(key.isNotNull())
         .groupBy(_block(key, log2_blocks).alias("block"))
         .agg(F.bit_or(bits).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     blocks = np.zeros(1 << log2_blocks, dtype=np.uint64)
-    blocks[rows["block"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    blocks[rows["block"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return blocks
 
 

@@ -181,21 +181,28 @@ def train(
 ) -> Model:
     """Fit a model to a bounded sample of the labelled texts.
 
-    From each language at most ``texts_per_language`` texts are taken, chosen by their hash, and
+    From each language at most ``texts_per_language`` different texts are taken, chosen by hash, and
     from each a stretch of at most ``CHARACTERS_PER_TEXT`` characters at a place that also
     depends on the hash.  Rows without text or language are left out.
     """
     size = F.greatest(F.lit(1), F.length("text") - F.lit(CHARACTERS_PER_TEXT))
     stretch = F.substring(F.col("text"), (F.pmod(F.xxhash64("text"), size) + 1).cast("int"), F.lit(CHARACTERS_PER_TEXT))
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    )
+    # Only about four times the wanted number of texts is ranked, however many a language has.
+    share = F.lit(0.0)
+    for row in labelled.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == row["lang"], min(1.0, 4 * texts_per_language / row["count"])).otherwise(share)
+    place = F.xxhash64("text", F.lit(1))
     sample = (
-        docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("text", F.lit(1)).alias("place"), stretch.alias("text"))
+        labelled.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share)
+        .select("lang", place.alias("place"), stretch.alias("text")).dropDuplicates(["lang", "place"])
         .withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy("place", "text")))
         .where(F.col("n") <= texts_per_language)
-        .orderBy("lang", "n").select("text", "lang").toPandas()
+        .orderBy("lang", "n").select("text", "lang").toArrow()
     )
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+    return fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, packing, url_filter, warc
+from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, packing, url_filter, vector_search, warc
 from cinemill.session import fresh_dir
 from cinemill.sources.tables import read_table
 
@@ -69,6 +69,12 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors most like each twentieth vector."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_search.top_scores(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, url_filter.RULE_SCHEMA)
