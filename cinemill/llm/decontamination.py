@@ -106,10 +106,10 @@ def find_contamination(
                     names=names,
                 )
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    hits = "array<struct<first:int,size:int,fingerprint:long,window:long>>"
     scanned = checkpointed(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            scan, f"id {kind}, n_words long, hits array<struct<first:int,size:int,fingerprint:long,window:long>>"
+            scan, words.schema_with_id(docs, id_col, f"n_words long, hits {hits}")
         ).withColumn("row", F.monotonically_increasing_id())
     )
     found = (

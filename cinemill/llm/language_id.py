@@ -234,10 +234,10 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
                     if n else pa.array([[]] * rows, pa.list_(pa.float64())),
                 ], names=["id", "means"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    schema = words.schema_with_id(docs, id_col, "means array<double>")
     # Words with no letter, such as numbers, say nothing on their own, so such texts are emptied.
     text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
-    means = docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(label, f"id {kind}, means array<double>")
+    means = docs.select(F.col(id_col).alias("id"), text.alias("text")).mapInArrow(label, schema)
     best = F.array_max("means")
     found = F.coalesce(best, F.lit(0.0)) > 0
     names = F.array(*(F.lit(x) for x in model.languages)).cast("array<string>")

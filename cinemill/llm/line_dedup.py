@@ -95,12 +95,18 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int =
         ),
     )
     suffixes = lines.select("id", "text_hash", F.explode(spans).alias("s")).select("id", "text_hash", "s.*")
-    place = F.struct("id", "text_hash", "first")
+    place = F.struct("id", "text_hash", "first", "end")
     suffixes = checkpointed(suffixes)
     repeated = checkpointed(
         suffixes.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    copies = suffixes.join(repeated, "name").where(place != F.col("original")).select("id", "text_hash", "first", "end")
+    # A copy that overlaps the original, as where one line comes again and again, begins after it.
+    same = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("text_hash") == F.col("original.text_hash"))
+    first = F.when(same, F.greatest("first", "original.end")).otherwise(F.col("first"))
+    copies = (
+        suffixes.join(repeated, "name").where(place != F.col("original"))
+        .select("id", "text_hash", first.alias("first"), "end").where("first < end")
+    )
     ordered = "PARTITION BY id, text_hash ORDER BY first, end"
     return (
         copies.distinct()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, packing, url_filter, vector_search, warc
+from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, url_filter, vector_search, warc
 from cinemill.session import fresh_dir
 from cinemill.sources.tables import read_table
 
@@ -69,6 +69,13 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicate_groups(read_table(spark, base_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept"
+    )
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 vectors most like each twentieth vector."""
     vectors = read_table(spark, base_dir, "embeddings")

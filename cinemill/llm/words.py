@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 1 << 21
 GOLDEN = 0x9E3779B97F4A7C15
@@ -35,6 +37,11 @@ BLANK_SEPARATED = _separators((0x20, 0x20), (0x09, 0x0D))
 LETTERS_AND_DIGITS = _separators((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 
 
+def schema_with_id(docs: DataFrame, id_col: str, others: str) -> StructType:
+    """Schema of a table with the type of ``id_col`` as ``id`` and the columns named in ``others``."""
+    return StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(others).fields])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every input bit over the output."""
     x = np.asarray(x, dtype=np.uint64)
