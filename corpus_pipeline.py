@@ -16,7 +16,7 @@ from cinemill.session import checkpointed
 from cinemill.sources.tables import read_table
 
 #: Documents whose words speak for no language by at least this mean probability are no prose.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
