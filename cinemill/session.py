@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
@@ -32,14 +32,23 @@ def local_session(app_name: str = "cinemill", cores: str = "*", extra: dict | No
     return spark
 
 
+def job_session(app_name: str) -> SparkSession:
+    """The session of a command-line job: the active one, or a new one on the master and with the
+    settings that the job was submitted with."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).getOrCreate()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster names it.  Only when that setting is
-    unset (local runs and tests) is a fresh local folder made and recorded there.
+    Taken from ``spark.checkpoint.dir`` as the cluster names it.  Where that is unset, a fresh
+    local folder is made and recorded there if Spark runs on this machine alone.  On a cluster
+    that is an error, since executors would write where no other machine can read.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = tempfile.mkdtemp(prefix="cinemill-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
@@ -51,7 +60,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df):
+def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and return it read back.
 
     Used where one computed table feeds several branches of a plan that must agree row for
@@ -63,3 +72,26 @@ def checkpointed(df):
     path = fresh_dir(spark, "saved")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class SavedTables:
+    """Tables that one run of an operator saves on its way, removed once its result is saved."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = fresh_dir(spark, "steps")
+        self._count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Like :func:`checkpointed`, for a table that only this run needs."""
+        self._count += 1
+        path = f"{self._folder}/{self._count}"
+        df.write.parquet(path)
+        return self._spark.read.parquet(path)
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Save the result, remove this run's other tables and return the saved result."""
+        result = checkpointed(result)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
