@@ -80,18 +80,26 @@ class SavedTables:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = fresh_dir(spark, "steps")
-        self._count = 0
+        self._paths: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
         """Like :func:`checkpointed`, for a table that only this run needs."""
-        self._count += 1
-        path = f"{self._folder}/{self._count}"
+        path = f"{self._folder}/{len(self._paths)}"
         df.write.parquet(path)
-        return self._spark.read.parquet(path)
+        saved = self._spark.read.parquet(path)
+        self._paths.append((saved, path))
+        return saved
+
+    def remove(self, saved: DataFrame) -> None:
+        """Remove a table that :meth:`save` returned and that no later step reads."""
+        self._delete(next(path for table, path in self._paths if table is saved))
+
+    def _delete(self, path: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Save the result, remove this run's other tables and return the saved result."""
         result = checkpointed(result)
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._delete(self._folder)
         return result
