@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, tables: SavedTables) -> DataFrame:
     """``node`` and ``root`` for every node of the links (long columns ``a`` and ``b``); nodes have
     the same root exactly if a chain of links joins them.
 
@@ -18,20 +18,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links follow.  That shrinks stars and long chains alike by a constant factor, so the
     number of rounds grows with the logarithm of the longest chain.  Loops and repeated links do
     no harm, and a node with very many links is reduced before it is shuffled.
+    The result and all steps are saved among ``tables``.
     """
     moves: list[DataFrame] = []
-    links = checkpointed(links.where("a != b").select("a", "b").distinct())
+    links = tables.save(links.where("a != b").select("a", "b").distinct())
     while not links.isEmpty():
         def place(column: str):
             return F.struct(F.xxhash64(F.col(column), F.lit(len(moves))).alias("order"), F.col(column).alias("node"))
 
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        move = checkpointed(
+        move = tables.save(
             both.groupBy(F.col("a").alias("node"))
             .agg(F.min(F.least(place("a"), place("b")))["node"].alias("to"))
         )
         moves.append(move)
-        links = checkpointed(
+        links = tables.save(
             links.join(move.toDF("a", "to_a"), "a").join(move.toDF("b", "to_b"), "b")
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
             .where("a != b").distinct()
@@ -44,4 +45,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         return move.join(further, "to", "left").select("node", F.coalesce("end", "to").alias("root"))
 
     last = moves[-1].select("node", F.col("to").alias("root"))
-    return checkpointed(reduce(followed, reversed(moves[:-1]), last))
+    return tables.save(reduce(followed, reversed(moves[:-1]), last))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinemill.llm import words
 from cinemill.llm.bloom import build_filter, may_contain
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 
 WINDOW = 10
 GRAM = 5
@@ -75,7 +75,8 @@ def find_contamination(
     no words.  Rows with equal or null ids are judged each for itself; other columns are
     ignored.
     """
-    windows = checkpointed(item_windows(benchmark, item_id_col, item_text_col))
+    tables = SavedTables(docs.sparkSession)
+    windows = tables.save(item_windows(benchmark, item_id_col, item_text_col))
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())
     blocks = docs.sparkSession.sparkContext.broadcast(build_filter(windows, "fingerprint"))
 
@@ -107,7 +108,7 @@ def find_contamination(
                 )
 
     hits = "array<struct<first:int,size:int,fingerprint:long,window:long>>"
-    scanned = checkpointed(
+    scanned = tables.save(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
             scan, words.schema_with_id(docs, id_col, f"n_words long, hits {hits}")
         ).withColumn("row", F.monotonically_increasing_id())
@@ -120,11 +121,11 @@ def find_contamination(
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
     )
-    return scanned.drop("hits").join(found, "row", "left").select(
+    return tables.finish(scanned.drop("hits").join(found, "row", "left").select(
         F.col("id").alias(id_col), "n_words",
         F.coalesce("spans", F.array().cast("array<struct<first:int,size:int>>")).alias("spans"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-    )
+    ))
 
 
 def covered_words(spans: str = "spans") -> F.Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 
 MIN_WORDS = 50
 
@@ -96,8 +96,9 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     )
     suffixes = lines.select("id", "text_hash", F.explode(spans).alias("s")).select("id", "text_hash", "s.*")
     place = F.struct("id", "text_hash", "first", "end")
-    suffixes = checkpointed(suffixes)
-    repeated = checkpointed(
+    tables = SavedTables(docs.sparkSession)
+    suffixes = tables.save(suffixes)
+    repeated = tables.save(
         suffixes.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     # A copy that overlaps the original, as where one line comes again and again, begins after it.
@@ -108,7 +109,7 @@ def repeated_runs(docs: DataFrame, id_col: str, text_col: str, min_words: int =
         .select("id", "text_hash", first.alias("first"), "end").where("first < end")
     )
     ordered = "PARTITION BY id, text_hash ORDER BY first, end"
-    return (
+    return tables.finish(
         copies.distinct()
         .withColumn("reached", F.expr(f"max(end) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
         .withColumn("run", F.expr(f"count_if(reached IS NULL OR first > reached) OVER ({ordered} ROWS UNBOUNDED PRECEDING)"))

@@ -1,8 +1,8 @@
 """Finding near-duplicate documents with bottom-k sketches.
 
-One hash function orders all word shingles, and a document's sketch is the smallest 64 of its own.
+One hash function orders all word shingles, and a document's sketch is the smallest 256 of its own.
 Documents that share a sketch value stand in that value's inverted list.  For two documents of a
-list the smallest 64 values of both together estimate their similarity; pairs that may be alike
+list the smallest 256 values of both together estimate their similarity; pairs that may be alike
 are compared on their full sets of shingles.
 
 Three things keep common passages and large groups of copies in bounds.  Equal sets are one node
@@ -25,16 +25,16 @@ from pyspark.sql import functions as F
 from cinemill.llm import words
 from cinemill.llm.bloom import build_filter, may_contain
 from cinemill.llm.components import connected_components
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-SKETCH = 64
-#: Two sketches of sets that are 75 % alike share fewer values with a chance of about 1e-7.
-LEAST_SHARED = 28
+SKETCH = 256
+#: Two sketches of sets that are 75 % alike share fewer values with a chance of about 1e-9.
+LEAST_SHARED = 150
 #: Sets up to this size fit into a sketch together with every set that is 75 % alike.
 WHOLE_SETS = SKETCH * SIMILARITY_PERCENT // 100
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 CELL_MEMBERS = 4096
 LOG2_SLOTS = 16
 
@@ -75,7 +75,7 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).mapInArrow(sketch, words.schema_with_id(docs, id_col, others))
 
 
-def _list_members(nodes: DataFrame) -> DataFrame:
+def _list_members(nodes: DataFrame, tables: SavedTables) -> DataFrame:
     """``value`` and ``node`` for every inverted list that has several members.
 
     Sketch values are counted in a table of fixed size.  Where counts coincide, the order of rare
@@ -99,30 +99,30 @@ def _list_members(nodes: DataFrame) -> DataFrame:
                 [pa.array(value[order][kept]), batch.column(0).take(pa.array(row[kept]))], names=["value", "node"]
             )
 
-    listed = checkpointed(nodes.select("node", "sketch").mapInArrow(rarest, "value long, node long"))
+    listed = tables.save(nodes.select("node", "sketch").mapInArrow(rarest, "value long, node long"))
     # Values that list the same nodes say the same, so one of them is enough.
     lists = (
         listed.groupBy("value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
         .groupBy("n", "members").agg(F.min("value").alias("value"))
     )
-    return checkpointed(listed.join(lists.select("value"), "value"))
-
-
-def _shared_values(a: np.ndarray, b: np.ndarray) -> int:
-    """How many of the 64 smallest values of both sketches together are in both."""
-    both = np.sort(np.concatenate([a, b]))
-    twice = both[1:] == both[:-1]
-    place = np.cumsum(np.concatenate([[True], ~twice]))
-    return int((twice & (place[1:] <= SKETCH)).sum())
+    return tables.save(listed.join(lists.select("value"), "value"))
 
 
 def _may_be_alike(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> bool:
-    """Whether sets with these sketches and sizes can be similar enough."""
+    """Whether sets with these sketches and sizes can be similar enough.
+
+    Sketches of small sets hold all of them and settle the question.  For others it is how many of
+    the 256 smallest values of both together are in both.
+    """
     if 100 * min(n_a, n_b) < SIMILARITY_PERCENT * max(n_a, n_b):
         return False
-    shared = _shared_values(a, b)
-    either = n_a + n_b - shared
-    return 100 * shared >= SIMILARITY_PERCENT * either if either <= SKETCH else shared >= LEAST_SHARED
+    both = np.sort(np.concatenate([a, b]))
+    twice = both[1:] == both[:-1]
+    if max(n_a, n_b) <= SKETCH:
+        shared = int(twice.sum())
+        return 100 * shared >= SIMILARITY_PERCENT * (n_a + n_b - shared)
+    place = np.cumsum(np.concatenate([[True], ~twice]))
+    return int((twice & (place[1:] <= SKETCH)).sum()) >= LEAST_SHARED
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             sketches = []
             for k in (4, 5):
                 column = batch.column(k)
-                sketches.append(np.split(column.flatten().to_numpy().view(np.uint64), (column.offsets.to_numpy() - column.offsets[0].as_py())[1:-1]))
+                sketches.append(np.split(column.flatten().to_numpy().view(np.uint32), (column.offsets.to_numpy() - column.offsets[0].as_py())[1:-1]))
             sizes = (batch.column(k).to_numpy() for k in (2, 3))
             alike = [_may_be_alike(*row) for row in zip(*sketches, *sizes)]
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
@@ -145,7 +145,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The saved ``pairs`` whose full sets are similar enough."""
+    """The ``pairs`` whose full sets are similar enough."""
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select(
         "node", F.col("first.id").alias("id"), F.col("first.text_hash").alias("text_hash")
     )
@@ -174,7 +174,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
                     alike.append(100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared))
                 yield part.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
-    return checkpointed(
+    return (
         pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         .mapInArrow(compare, "a long, b long")
     )
@@ -210,24 +210,30 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
     def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("n_shingles")
         node, root, n = (cell[c].to_numpy() for c in ("node", "root", "n_shingles"))
-        sketches = cell["sketch"].combine_chunks()
-        value, size = sketches.flatten().to_numpy(), np.diff(sketches.offsets.to_numpy())
-        number = np.full((len(node), SKETCH), -1)
-        number[np.arange(SKETCH) < size[:, None]] = np.unique(value, return_inverse=True)[1]
-        marked = np.zeros(len(value) + 1, dtype=bool)
-        needed = np.where(size <= WHOLE_SETS, -(-size * SIMILARITY_PERCENT // 100), LEAST_SHARED)
-        found_a, found_b = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-        for i in range(len(node) - 1):
-            marked[number[i, : size[i]]] = True
-            shared = marked[number[i + 1 :]].sum(axis=1)
-            marked[number[i, : size[i]]] = False
-            close = 100 * np.minimum(n[i], n[i + 1 :]) >= SIMILARITY_PERCENT * np.maximum(n[i], n[i + 1 :])
-            for j in i + 1 + np.flatnonzero((shared >= np.minimum(needed[i], needed[i + 1 :])) & close & (root[i + 1 :] != root[i])):
-                if _may_be_alike(*(value[sketches.offsets[k].as_py() :][: size[k]].view(np.uint64) for k in (i, j)), n[i], n[j]):
-                    found_a.append(node[i : i + 1])
-                    found_b.append(node[j : j + 1])
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
+        flat = cell["sketch"].combine_chunks().flatten().to_numpy().view(np.uint32)
+        held = np.arange(SKETCH) < np.minimum(n, SKETCH)[:, None]
+        value, number = np.full(held.shape, np.uint32(2**32 - 1)), np.full(held.shape, -1)
+        value[held], number[held] = flat, np.unique(flat, return_inverse=True)[1]
+        marked = np.zeros(len(flat) + 1, dtype=bool)
+        # Only sets of similar size can be alike, and these stand next to each other.
+        ends = np.searchsorted(n, n * 100 // SIMILARITY_PERCENT, side="right")
+        found = [np.empty((2, 0), dtype=np.int64)]
+        for i, end in enumerate(ends):
+            others = i + 1 + np.flatnonzero(root[i + 1 : end] != root[i])
+            marked[number[i][held[i]]] = True
+            shared = marked[number[others]].sum(axis=1)
+            marked[number[i][held[i]]] = False
+            whole = n[others] <= SKETCH
+            alike = np.where(whole, 100 * shared >= SIMILARITY_PERCENT * (n[i] + n[others] - shared), shared >= LEAST_SHARED)
+            others, shared, whole = others[alike], shared[alike], whole[alike]
+            # Both sketches are complete up to the smaller of their last values.
+            last = np.minimum(value[others, SKETCH - 1], value[i, SKETCH - 1])
+            either = (value[others] <= last[:, None]).sum(axis=1) + np.searchsorted(value[i], last, side="right") - shared
+            others = others[whole | (shared * SKETCH >= LEAST_SHARED * either)]
+            found.append(np.stack([np.full(len(others), node[i]), node[others]]))
+        a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return cells.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long").distinct()
@@ -244,42 +250,53 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id`` is null only if it has no other.  Rows that repeat id and text share one
     result.  Other columns are ignored.
     """
-    sketched = checkpointed(sketch_documents(docs, id_col, text_col))
+    tables = SavedTables(docs.sparkSession)
+    sketched = tables.save(sketch_documents(docs, id_col, text_col))
+    rows = tables.save(sketched.drop("sketch"))
     place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
-    nodes = checkpointed(
+    nodes = tables.save(
         sketched.where("n_shingles > 0").groupBy("key_1", "key_2")
         .agg(F.min(place).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _list_members(nodes)
+    tables.remove(sketched)
+    members = _list_members(nodes, tables)
+    names = tables.save(nodes.select("key_1", "key_2", "node", "first"))
+    # Half of each value's bits are enough to compare two sketches, and only listed nodes are compared.
+    shortened = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
+    listed = tables.save(
+        nodes.join(members.select("node").distinct(), "node").select("node", "first", "n_shingles", shortened.alias("sketch"))
+    )
+    tables.remove(nodes)
     roots, tested, links = None, None, None
     for turn in range(STAR_ROUNDS + 1):
         current = members.withColumn("root", F.col("node"))
         if roots is not None:
             current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-            current = checkpointed(current.join(mixed.select("value"), "value"))
-        pairs = _star_pairs(current, turn) if turn < STAR_ROUNDS else _remaining_pairs(current, nodes)
+            current = tables.save(current.join(mixed.select("value"), "value"))
+        pairs = _star_pairs(current, turn) if turn < STAR_ROUNDS else _remaining_pairs(current, listed)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         if turn < STAR_ROUNDS:
-            pairs = _estimated(pairs, nodes)
-        pairs = checkpointed(pairs)
+            pairs = _estimated(pairs, listed)
+        pairs = tables.save(pairs)
         if pairs.isEmpty():
             continue
-        new = _verified(pairs, nodes, docs, id_col, text_col)
+        new = tables.save(_verified(pairs, listed, docs, id_col, text_col))
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = new if links is None else links.unionByName(new)
-        roots = connected_components(links)
+        roots = connected_components(links, tables)
     if roots is None:
-        roots = nodes.select("node", F.col("node").alias("root")).limit(0)
-    grouped = nodes.select("key_1", "key_2", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots = names.select("node", F.col("node").alias("root")).limit(0)
+    grouped = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = grouped.groupBy("root").agg(F.min("first").alias("chosen"))
     found = grouped.join(named, "root").select("key_1", "key_2", "chosen")
-    return sketched.drop("sketch").join(found, ["key_1", "key_2"], "left").select(
+    result = rows.join(found, ["key_1", "key_2"], "left").select(
         "id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("chosen.id")).otherwise(F.col("id")).alias("component_id"),
         ((F.col("n_shingles") == 0) | (place == F.col("chosen"))).alias("kept"),
     )
+    return tables.finish(result)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -289,7 +306,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows that repeat both id and text one stays, whatever their other columns hold.
     """
     groups = near_duplicate_groups(docs, id_col, text_col).where("kept")
-    chosen = checkpointed(groups.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count("*").alias("_rows")))
+    chosen = groups.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count("*").alias("_rows"))
     packed = docs.select(F.struct("*").alias("_row"))
     text_hash = F.xxhash64(F.col("_row")[text_col])
     kept = packed.join(chosen, F.col("_row")[id_col].eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")))

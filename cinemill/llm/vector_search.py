@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 
 PAGE_VECTORS = 1024
 BLOCK_QUERIES = 2048
@@ -90,7 +90,7 @@ def routing_objects(vectors: DataFrame, n: int) -> np.ndarray:
     return np.floor(centres)
 
 
-def build_pages(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+def build_pages(vectors: DataFrame, centres: np.ndarray, tables: SavedTables) -> DataFrame:
     """The tree's pages: ``route`` (number of the routing object), ``page`` within it, ``centre``,
     ``radius``, ``parent_distance``, ``reach`` (largest distance from a vector to the routing
     object), ``norm`` (the largest), and the ``ids`` and ``vectors`` of the page."""
@@ -100,7 +100,7 @@ def build_pages(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(route.astype(np.int32))], names=["id", "vector", "route"])
 
     kind = vectors.schema["id"].dataType.simpleString()
-    routed = checkpointed(vectors.mapInArrow(assign, f"id {kind}, vector binary, route int"))
+    routed = tables.save(vectors.mapInArrow(assign, f"id {kind}, vector binary, route int"))
     pages = np.ones(len(centres), dtype=np.int64)
     for row in routed.groupBy("route").count().collect():
         pages[row["route"]] = -(-row["count"] // PAGE_VECTORS)
@@ -172,13 +172,14 @@ def top_scores(
     repeat an id each counts as a candidate.  Other columns are ignored.  Ids are integers.
     """
     kind = vectors.schema[id_col].dataType.simpleString()
-    stored = checkpointed(whole_vectors(vectors, id_col, vector_col, scale))
-    asked = checkpointed(whole_vectors(queries, id_col, vector_col, scale))
+    tables = SavedTables(vectors.sparkSession)
+    stored = tables.save(whole_vectors(vectors, id_col, vector_col, scale))
+    asked = tables.save(whole_vectors(queries, id_col, vector_col, scale))
     n, blocks = stored.count(), max(1, -(-asked.count() // BLOCK_QUERIES))
     if not n:
         return stored.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("score"))
     centres = routing_objects(stored, n)
-    pages = checkpointed(build_pages(stored, centres))
+    pages = tables.save(build_pages(stored, centres, tables))
     routes = pages.groupBy("route").agg(
         F.max("reach").alias("reach"), F.max("norm").alias("norm"), F.count("*").alias("pages")
     ).toArrow().to_pandas()
@@ -213,7 +214,7 @@ def top_scores(
         _visit(near, pages, blocks, k, kind).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("floor")).where(F.col("n") >= k)
     )
-    floors = checkpointed(floors)
+    floors = tables.save(floors)
     first_visit = False
     far = (
         asked.join(floors, F.col("id") == F.col("query_id"), "left")
@@ -222,7 +223,7 @@ def top_scores(
         .select("*", block, F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)).alias("page"))
     )
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
+    return tables.finish(
         _visit(far, pages, blocks, k, kind).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

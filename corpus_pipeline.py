@@ -47,8 +47,11 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
-    found = decontamination.find_contamination(_with_row(docs), read_table(spark, sf_dir, "benchmark"), "row")
-    return found.where(F.size("items") == 0).select("row.*")
+    name = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = decontamination.find_contamination(
+        docs.select("text", name.alias("name")), read_table(spark, sf_dir, "benchmark"), "name"
+    )
+    return docs.join(found.where(F.size("items") > 0).select("name").distinct(), name == F.col("name"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

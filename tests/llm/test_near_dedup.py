@@ -5,6 +5,7 @@ import pytest
 
 from cinemill.llm import near_dedup
 from cinemill.llm.components import connected_components
+from cinemill.session import SavedTables
 from tests.llm.texts import ODD_TEXTS, edited, sentence
 
 SCHEMA = "doc_id long, text string, lang string, node string"
@@ -77,8 +78,8 @@ def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100)]
     star = [(1000, i) for i in range(1001, 1200)]
     links = spark.createDataFrame([*chain, *star, (5000, 5000), (7, 3)], "a long, b long")
-    roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
+    roots = {r["node"]: r["root"] for r in connected_components(links, SavedTables(spark)).collect()}
     assert len({roots[i] for i in range(101)}) == 1
     assert len({roots[i] for i in range(1000, 1200)}) == 1
     assert roots[0] != roots[1000] and len(roots) == 301
-    assert connected_components(links.limit(0)).count() == 0
+    assert connected_components(links.limit(0), SavedTables(spark)).count() == 0
