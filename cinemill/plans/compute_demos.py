@@ -14,8 +14,6 @@ from cinemill.operators.ranking import positions
 from cinemill.sources.tables import read_table
 
 DEFAULT_VECTOR = 2
-MAX_SHIPPED_PROBES = 4096  # probe sets up to this size travel to every task with the rows
-PROBE_GROUP = 256  # above it, probes are joined to row copies in groups of this size
 MAX_POWER = 18  # sizes 10 .. 10^18 cover any table a long can count
 
 
@@ -36,26 +34,12 @@ def matrix_vector_product(spark: SparkSession, base_dir: str, vector_id: int = D
 def matrix_vector_all_probes(spark: SparkSession, base_dir: str) -> DataFrame:
     """y for every (matrix row, probe vector): row_id, vector_id, y.
 
-    The probe count is checked first.  A bounded probe set is shipped once to every task as a
-    scalar array and each row is multiplied by all of it; a larger set is dealt into groups
-    and joined to copies of the rows on the group number, so no task holds all probes.
+    The result is every pair, so this is a cross join; Spark sends the probes to every task if
+    they are small in bytes and otherwise pairs partitions.
     """
-    rows = read_table(spark, base_dir, "matrix_rows")
-    probes = read_table(spark, base_dir, "probe_vectors")
-    n_probes = probes.count()
-    if n_probes <= MAX_SHIPPED_PROBES:
-        shipped = probes.agg(F.collect_list(F.struct("vector_id", "vals")).alias("p")).scalar()
-        paired = rows.select("row_id", F.col("vals").alias("_row"), F.explode(shipped).alias("_p"))
-        paired = paired.select("row_id", F.col("_p.vector_id").alias("vector_id"), "_row",
-                               F.col("_p.vals").alias("_vec"))
-    else:
-        groups = -(-n_probes // PROBE_GROUP)
-        grouped = probes.select(
-            F.pmod(F.xxhash64("vector_id"), F.lit(groups)).alias("_g"), "vector_id", F.col("vals").alias("_vec")
-        )
-        copies = rows.select("row_id", F.col("vals").alias("_row"),
-                             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("_g"))
-        paired = copies.join(grouped, "_g")
+    rows = read_table(spark, base_dir, "matrix_rows").select("row_id", F.col("vals").alias("_row"))
+    probes = read_table(spark, base_dir, "probe_vectors").select("vector_id", F.col("vals").alias("_vec"))
+    paired = rows.crossJoin(probes)
     return paired.select("row_id", "vector_id", numeric.checked_dot(F.col("_row"), F.col("_vec")).alias("y"))
 
 

@@ -103,9 +103,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("writes", help="Parquet SET log (kv_writes layout)")
     parser.add_argument("state", help="state table folder (created or updated)")
     args = parser.parse_args(argv)
-    from cinemill.session import local_session
+    from cinemill.session import job_session
 
-    spark = SparkSession.getActiveSession() or local_session("kv-apply-writes")
+    spark = job_session("kv-apply-writes")
     try:
         state = apply_writes_job(spark, args.writes, args.state)
         print(f"keys in state: {state.count()}")

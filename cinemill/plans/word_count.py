@@ -66,9 +66,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", help="new folder for the top ten (must not exist)")
     parser.add_argument("--fallback", action="append", help="line to count when the input is missing or empty")
     args = parser.parse_args(argv)
-    from cinemill.session import local_session
+    from cinemill.session import job_session
 
-    spark = SparkSession.getActiveSession() or local_session("word-count")
+    spark = job_session("word-count")
     try:
         run(spark, args.input, args.output_dir, args.fallback)
         return 0

@@ -29,14 +29,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Table ``name`` of ``base_dir`` as a stream of its Parquet files, ``max_files`` per
-    micro-batch.  A folder table picks up files added later; a table stored as one file is
+def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of ``base_dir`` as a stream of its Parquet files, at most ``max_files`` per
+    micro-batch if given.  A folder table picks up files added later; a table stored as one file is
     matched through a one-file pattern, since the file source watches folders."""
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     source = path if _is_dir(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", max_files) if max_files else stream).parquet(source)
 
 
 def batch_folder(log_dir: str, batch_id: int) -> str:
@@ -54,11 +55,18 @@ def log_batches(log_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All logged rows with their ``batch_id``, one attempt per batch (the smallest id among
-    the attempts that wrote rows; attempts of one batch hold the same rows)."""
-    log = spark.read.parquet(log_dir)
-    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+    """All logged rows with their ``batch_id``, one finished attempt per batch.
+
+    An attempt is finished once it holds ``_SUCCESS``, which Spark writes last; what a stopped
+    attempt left behind is never read.  Finished attempts of one batch hold the same rows.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch_id=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    attempts = sorted(status.getPath().getParent().toString() for status in found or [])
+    chosen = {attempt.rsplit("/", 1)[0]: attempt for attempt in reversed(attempts)}
+    if not chosen:
+        return spark.read.parquet(log_dir).drop("attempt").limit(0)
+    return spark.read.option("basePath", log_dir).parquet(*chosen.values()).drop("attempt")
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"

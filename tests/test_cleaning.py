@@ -135,11 +135,22 @@ def test_cleaning_job_writes_table(spark, sf_tiny, tmp_path):
     assert "schema:" in out.getvalue() and "missing values:" in out.getvalue()
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_both_paths(spark, monkeypatch, limit):
+def test_exact_quantiles_of_many_values_without_reused_exchanges(spark):
+    from cinemill.operators import quantiles
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("a"))
+        present = sorted(i * 7919 % 200_003 for i in range(200_000))
+        found = quantiles.exact_quantiles(df, ["a"], [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).first()
+        assert tuple(found)[1:] == tuple(float(present[math.ceil(p * 200_000) - 1]) for p in (0.25, 0.5, 0.75))
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_exact_quantiles_of_few_values(spark):
     from cinemill.operators import quantiles
 
-    monkeypatch.setattr(quantiles, "SINGLE_TASK_LIMIT", limit)
     values = [(i % 37, float(i % 11) if i % 5 else None) for i in range(1, 2001)]
     df = spark.createDataFrame(values, "a int, b double")
     out = {r.column_name: r for r in quantiles.exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], ["q25", "q50", "q75"]).collect()}

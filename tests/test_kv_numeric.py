@@ -103,16 +103,12 @@ def test_convergence_law(spark, sf_small):
     assert all(math.isclose(r.abs_error, abs(r.estimate - math.pi)) for r in rows.values())
 
 
-def test_all_probes_grouped_path_equals_shipped_path(spark, sf_small, monkeypatch):
-    shipped = cdm.matrix_vector_all_probes(spark, sf_small).collect()
-    monkeypatch.setattr(cdm, "MAX_SHIPPED_PROBES", 1)
-    monkeypatch.setattr(cdm, "PROBE_GROUP", 3)
-    grouped = cdm.matrix_vector_all_probes(spark, sf_small).collect()
-    assert multiset(grouped) == multiset(shipped)
+def test_all_probes_hold_each_single_product(spark, sf_small):
+    every = cdm.matrix_vector_all_probes(spark, sf_small).collect()
     for vector_id in (1, 4):
         one = cdm.matrix_vector_product(spark, sf_small, vector_id).collect()
         assert multiset((r.row_id, r.y) for r in one) == multiset(
-            (r.row_id, r.y) for r in shipped if r.vector_id == vector_id)
+            (r.row_id, r.y) for r in every if r.vector_id == vector_id)
 
 
 def test_state_as_of_includes_the_moment(spark):

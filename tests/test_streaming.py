@@ -98,3 +98,14 @@ def test_compacted_log_reads_the_same(spark, sf_small, tmp_path):
     row = latest_rows(spark, hits, [], ["hits", "total"]).first()
     whole = compute_demos.pi_hit_ratio(spark, sf_small).first()
     assert (row.hits, row.total) == (whole.hits, whole.total)
+
+
+def test_unfinished_attempts_are_not_read(spark, tmp_path):
+    from cinemill.streaming.runner import read_log
+
+    log = str(tmp_path / "log")
+    spark.range(100).write.parquet(f"{log}/batch_id=0/attempt=b")
+    spark.range(40).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch_id=0/attempt=a")
+    assert read_log(spark, log).count() == 100
+    spark.range(100).write.parquet(f"{log}/batch_id=0/attempt=c")
+    assert read_log(spark, log).count() == 100
