@@ -11,11 +11,15 @@ table, as an independent check.
 
 from __future__ import annotations
 
+import argparse
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemill.functions import half_up_mean_int_sql, half_up_mean_sql
 from cinemill.operators import filters, grouping, pairs, ranking
+from cinemill.session import job_session
 from cinemill.sources.tables import read_table
 
 # The catalogue's conventions.
@@ -156,6 +160,18 @@ def genre_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return grouping.counts_by(rows, ["year", "genre"], "movie_count")
 
 
+def genre_cooccurrence_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid rows per year and unordered pair of genres they list together.
+
+    The pairs of a row are built from its own short list, so rows are never joined.
+    """
+    known = filters.known_values(valid_movies_of(read_catalog(spark, base_dir)), "genres", ["", UNKNOWN])
+    listed = F.array_distinct(F.filter(F.split("genres", LIST_SEP), lambda g: ~g.isin("", NULL_MARK)))
+    firsts = known.select("year", listed.alias("_listed")).select("year", "_listed", F.explode("_listed").alias("genre_a"))
+    pairs = firsts.select("year", "genre_a", F.explode(F.filter("_listed", lambda g: g > F.col("genre_a"))).alias("genre_b"))
+    return grouping.counts_by(pairs, ["year", "genre_a", "genre_b"], "movie_count")
+
+
 def _ranked_groups(stats: DataFrame, key: str, k: int) -> DataFrame:
     order = [F.col("movie_count").desc(), F.col(key).asc()]
     out = ranking.top_k(stats, order, k, "rank")
@@ -464,6 +480,14 @@ TOP_DIRECTORS_DUCKDB = _duck_ranked(DIRECTOR_STATS_DUCKDB, "directors", SHOWN_DI
 GENRE_YEAR_TREND_DUCKDB = f"""
 SELECT year, genre, count(*) AS movie_count FROM {_DUCK_GENRES} GROUP BY year, genre"""
 
+GENRE_COOCCURRENCE_BY_YEAR_DUCKDB = f"""
+WITH listed AS (
+  SELECT row_number() OVER () AS n, year, string_split(genres, '/') AS gs FROM {_DUCK_VALID}
+  WHERE genres IS NOT NULL AND genres NOT IN ('', '{UNKNOWN}')),
+g AS (SELECT DISTINCT n, year, g FROM (SELECT n, year, unnest(gs) AS g FROM listed) WHERE g NOT IN ('', '\\N'))
+SELECT a.year, a.g AS genre_a, b.g AS genre_b, count(*) AS movie_count
+FROM g a JOIN g b ON a.n = b.n AND a.g < b.g GROUP BY ALL"""
+
 _DUCK_BEST = (f"{_duck_isnan('rating_score')}, rating_score DESC NULLS LAST, rating_count DESC NULLS LAST, movie_id, "
               "title NULLS FIRST, year NULLS FIRST, genres NULLS FIRST, directors NULLS FIRST")
 
@@ -510,3 +534,27 @@ TOP_CONTRAST_PAIRS_DUCKDB = f"""
 SELECT CAST(row_number() OVER (ORDER BY score_diff DESC, year, high_movie_id, low_movie_id,
     high_title, low_title, high_score, low_score) AS INTEGER) AS rank, *
 FROM ({CONTRAST_PAIRS_DUCKDB}) QUALIFY rank <= 30"""
+
+
+# ---------------------------------------------------------------- command line
+
+REPORTS = {
+    "year_stats": year_stats, "genre_stats": genre_stats, "country_stats": country_stats,
+    "director_stats": director_stats, "top_rated": top_rated, "contrast_pairs": contrast_pairs,
+}
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Write the six catalogue reports, each as a new Parquet folder of its name."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input_dir", help="folder that holds movie_catalog.parquet")
+    parser.add_argument("output_dir")
+    args = parser.parse_args(argv)
+    spark = job_session("catalog-analysis")
+    for name, report in REPORTS.items():
+        report(spark, args.input_dir).write.parquet(f"{args.output_dir}/{name}")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

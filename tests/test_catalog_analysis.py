@@ -66,7 +66,7 @@ def test_sql_form_equals_dataframe_form(spark, sf_small, name):
 
 DUCKDB_CHECKED = [
     "valid_movies", "movie_genre_rows", "movie_country_rows", "year_stats", "genre_stats", "country_stats",
-    "director_stats", "genre_year_trend", "recent_years", "top_genres", "top_countries", "top_directors",
+    "director_stats", "genre_year_trend", "genre_cooccurrence_by_year", "recent_years", "top_genres", "top_countries", "top_directors",
     "top_rated", "top_rated_min_votes", "country_rank", "country_top10", "score_band_rows", "contrast_pairs",
     "contrast_pairs_by_year", "contrast_pair_count", "top_contrast_pairs",
 ]
@@ -107,3 +107,9 @@ def test_top_contrast_pairs_equal_sorted_full_pairs(spark, sf_small):
         "high_score", "low_score").limit(30).collect()
     top = ca.top_contrast_pairs(spark, sf_small).orderBy("rank").collect()
     assert [tuple(r)[1:] for r in top] == [tuple(r) for r in full]
+
+
+def test_analysis_job_writes_the_six_reports(spark, sf_tiny, tmp_path):
+    assert ca.main([sf_tiny, str(tmp_path)]) == 0
+    for name, report in ca.REPORTS.items():
+        assert multiset(spark.read.parquet(f"{tmp_path}/{name}").collect()) == multiset(report(spark, sf_tiny).collect())
