@@ -7,9 +7,9 @@ are compared on their full sets of shingles.
 
 Three things keep common passages and large groups of copies in bounds.  Equal sets are one node
 from the start.  A sketch is listed under its rarest values only, as many as two similar sketches
-cannot avoid to share, so that a passage many documents quote makes no list of them.  And in the
-first rounds the members of a list are compared with one of them; what is linked then is one
-component, and only pairs between different components are left to look at.
+cannot avoid to share, so that a passage many documents quote makes no list of them.  And the
+members of a list are first compared with two of them; what is linked then is one component, and
+only pairs between different components are left to look at.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemill.llm import words
@@ -34,7 +34,6 @@ SKETCH = 256
 LEAST_SHARED = 150
 #: Sets up to this size fit into a sketch together with every set that is 75 % alike.
 WHOLE_SETS = SKETCH * SIMILARITY_PERCENT // 100
-STAR_ROUNDS = 2
 CELL_MEMBERS = 4096
 LOG2_SLOTS = 16
 
@@ -180,17 +179,18 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
     )
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _star_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a list with two members that are drawn as the list's centres.
 
-
-def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Every member of a list with the one whose turn it is, unless both are in one component."""
-    centre = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root"))
-    centres = members.groupBy("value").agg(centre.alias("centre"))
+    With two of them, few members of a large group are left unlinked because they differ too much
+    from a centre.
+    """
+    centres = members.groupBy("value").agg(
+        F.array(*(F.min(F.struct(F.xxhash64("node", F.lit(draw)), "node"))["node"] for draw in (0, 1))).alias("centres")
+    )
     return (
-        members.join(centres, "value").where(F.col("root") != F.col("centre.root"))
-        .select(*_ordered(F.col("node"), F.col("centre.node"))).distinct()
+        members.join(centres, "value").select("node", F.explode("centres").alias("centre")).where("node != centre")
+        .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     )
 
 
@@ -265,30 +265,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Half of each value's bits are enough to compare two sketches, and only listed nodes are compared.
     shortened = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
     listed = tables.save(
-        nodes.join(members.select("node").distinct(), "node").select("node", "first", "n_shingles", shortened.alias("sketch"))
+        nodes.select("node", "first", "n_shingles", shortened.alias("sketch")).join(members.select("node").distinct(), "node")
     )
     tables.remove(nodes)
-    roots, tested, links = None, None, None
-    for turn in range(STAR_ROUNDS + 1):
-        current = members.withColumn("root", F.col("node"))
-        if roots is not None:
-            current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-            current = tables.save(current.join(mixed.select("value"), "value"))
-        pairs = _star_pairs(current, turn) if turn < STAR_ROUNDS else _remaining_pairs(current, listed)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        if turn < STAR_ROUNDS:
-            pairs = _estimated(pairs, listed)
-        pairs = tables.save(pairs)
-        if pairs.isEmpty():
-            continue
-        new = tables.save(_verified(pairs, listed, docs, id_col, text_col))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
+    tested = tables.save(_estimated(_star_pairs(members), listed))
+    links = tables.save(_verified(tested, listed, docs, id_col, text_col))
+    roots = connected_components(links, tables)
+    current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    current = tables.save(current.join(mixed.select("value"), "value"))
+    pairs = tables.save(_remaining_pairs(current, listed).join(tested, ["a", "b"], "left_anti"))
+    if not pairs.isEmpty():
+        links = links.unionByName(tables.save(_verified(pairs, listed, docs, id_col, text_col)))
         roots = connected_components(links, tables)
-    if roots is None:
-        roots = names.select("node", F.col("node").alias("root")).limit(0)
     grouped = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = grouped.groupBy("root").agg(F.min("first").alias("chosen"))
     found = grouped.join(named, "root").select("key_1", "key_2", "chosen")

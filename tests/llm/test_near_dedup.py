@@ -50,10 +50,11 @@ def made_up_rows():
     return [(7 * i + 1, text) for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("stars, cell", [(near_dedup.STAR_ROUNDS, near_dedup.CELL_MEMBERS), (0, 7)])
+@pytest.mark.parametrize("stars, cell", [(True, near_dedup.CELL_MEMBERS), (False, 7)])
 def test_groups_equal_brute_force(spark, monkeypatch, stars, cell):
-    monkeypatch.setattr(near_dedup, "STAR_ROUNDS", stars)
     monkeypatch.setattr(near_dedup, "CELL_MEMBERS", cell)
+    if not stars:
+        monkeypatch.setattr(near_dedup, "_star_pairs", lambda members: members.selectExpr("node AS a", "node AS b").limit(0))
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, text, None, "x") for i, text in rows], SCHEMA)
     found = near_dedup.near_duplicate_groups(docs).collect()
