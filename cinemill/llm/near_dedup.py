@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +75,19 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ).mapInArrow(sketch, words.schema_with_id(docs, id_col, others))
 
 
-def _list_members(nodes: DataFrame, tables: SavedTables) -> DataFrame:
-    """``value`` and ``node`` for every inverted list that has several members.
+def _frequency(table: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """How often sketch values occur, from the upper halves of their bits."""
+    return table[halves & ((1 << LOG2_SLOTS) - 1)]
+
+
+def _list_members(nodes: DataFrame, tables: SavedTables) -> tuple[DataFrame, Broadcast]:
+    """``value`` and ``node`` for every inverted list that has several members, and the table of
+    frequencies that orders the values.
 
     Sketch values are counted in a table of fixed size.  Where counts coincide, the order of rare
     and frequent values gets less sharp, but it stays the same for all sketches.
     """
-    slot = F.col("value").bitwiseAND(F.lit((1 << LOG2_SLOTS) - 1))
+    slot = F.shiftright("value", 32).bitwiseAND(F.lit((1 << LOG2_SLOTS) - 1))
     counted = nodes.select(F.explode("sketch").alias("value")).groupBy(slot.alias("slot")).count().toArrow()
     frequency = np.zeros(1 << LOG2_SLOTS, dtype=np.int64)
     frequency[counted["slot"].to_numpy()] = counted["count"].to_numpy()
@@ -91,20 +98,22 @@ def _list_members(nodes: DataFrame, tables: SavedTables) -> DataFrame:
             value, size = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
             shared = np.where(size <= WHOLE_SETS, -(-size * SIMILARITY_PERCENT // 100), LEAST_SHARED)
             row = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((value, sent.value[value & ((1 << LOG2_SLOTS) - 1)], row))
+            frequencies = _frequency(sent.value, value >> 32)
+            order = np.lexsort((value, frequencies, row))
             rank = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
             kept = rank < (size - shared + 1)[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(value[order][kept]), batch.column(0).take(pa.array(row[kept]))], names=["value", "node"]
+                [pa.array(frequencies[order][kept]), pa.array(value[order][kept]), batch.column(0).take(pa.array(row[kept]))],
+                names=["frequency", "value", "node"],
             )
 
-    listed = tables.save(nodes.select("node", "sketch").mapInArrow(rarest, "value long, node long"))
-    # Values that list the same nodes say the same, so one of them is enough.
+    listed = tables.save(nodes.select("node", "sketch").mapInArrow(rarest, "frequency long, value long, node long"))
+    # Values that list the same nodes say the same, so the rarest of them is enough.
     lists = (
-        listed.groupBy("value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")).where("n > 1")
-        .groupBy("n", "members").agg(F.min("value").alias("value"))
+        listed.groupBy("frequency", "value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .where("n > 1").groupBy("n", "members").agg(F.min(F.struct("frequency", "value"))["value"].alias("value"))
     )
-    return tables.save(listed.join(lists.select("value"), "value"))
+    return tables.save(listed.select("value", "node").join(lists.select("value"), "value")), sent
 
 
 def _may_be_alike(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> bool:
@@ -194,10 +203,12 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _remaining_pairs(members: DataFrame, nodes: DataFrame, frequencies: Broadcast) -> DataFrame:
     """All pairs of a list between different components whose sketches may be alike.
 
-    Long lists are cut into blocks, and each pair of blocks is one cell of bounded size.
+    Long lists are cut into blocks, and each pair of blocks is one cell of bounded size.  A pair
+    comes from one list only, that of the rarest value in both sketches: a sketch that is listed
+    under some value is listed under all its rarer ones too.
     """
     lists = members.groupBy("value").agg(F.ceil(F.count("*") / CELL_MEMBERS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -217,16 +228,23 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
         value, number = np.full(held.shape, np.uint32(2**32 - 1)), np.full(held.shape, -1)
         value[held], number[held] = flat, np.unique(flat, return_inverse=True)[1]
         marked = np.zeros(len(flat) + 1, dtype=bool)
+        own = np.array([cell["value"][0].as_py() >> 32])
+        signed = flat.view(np.int32).astype(np.int64)
+        often, own_often = _frequency(frequencies.value, signed), _frequency(frequencies.value, own)
+        rarer = np.zeros(len(flat) + 1, dtype=bool)
+        rarer[number[held]] = (often < own_often) | ((often == own_often) & (signed < own))
         # Only sets of similar size can be alike, and these stand next to each other.
         ends = np.searchsorted(n, n * 100 // SIMILARITY_PERCENT, side="right")
         found = [np.empty((2, 0), dtype=np.int64)]
         for i, end in enumerate(ends):
             others = i + 1 + np.flatnonzero(root[i + 1 : end] != root[i])
             marked[number[i][held[i]]] = True
-            shared = marked[number[others]].sum(axis=1)
+            both = marked[number[others]]
+            shared, elsewhere = both.sum(axis=1), (both & rarer[number[others]]).any(axis=1)
             marked[number[i][held[i]]] = False
             whole = n[others] <= SKETCH
             alike = np.where(whole, 100 * shared >= SIMILARITY_PERCENT * (n[i] + n[others] - shared), shared >= LEAST_SHARED)
+            alike &= ~elsewhere
             others, shared, whole = others[alike], shared[alike], whole[alike]
             # Both sketches are complete up to the smaller of their last values.
             last = np.minimum(value[others, SKETCH - 1], value[i, SKETCH - 1])
@@ -260,7 +278,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .withColumn("node", F.monotonically_increasing_id())
     )
     tables.remove(sketched)
-    members = _list_members(nodes, tables)
+    members, frequencies = _list_members(nodes, tables)
     names = tables.save(nodes.select("key_1", "key_2", "node", "first"))
     # Half of each value's bits are enough to compare two sketches, and only listed nodes are compared.
     shortened = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
@@ -274,7 +292,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     current = tables.save(current.join(mixed.select("value"), "value"))
-    pairs = tables.save(_remaining_pairs(current, listed).join(tested, ["a", "b"], "left_anti"))
+    pairs = tables.save(_remaining_pairs(current, listed, frequencies).join(tested, ["a", "b"], "left_anti"))
     if not pairs.isEmpty():
         links = links.unionByName(tables.save(_verified(pairs, listed, docs, id_col, text_col)))
         roots = connected_components(links, tables)
