@@ -1,8 +1,8 @@
 """Finding licence notices by their sentences.
 
-Texts are cut into sentences, each sentence is normalised and looked up in a table of known
-licence sentences, and the sequence of identifiers found in a document is matched against
-ordered rules.  A notice may be broken over lines or differ in case and punctuation.
+Texts and known wordings are cut into sentences in the same way.  Each sentence of a text is
+normalised and looked up among those of the wordings, and the sequence found in a document is
+matched against ordered rules.  A notice may be broken over lines or differ in case and punctuation.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and wording of the known licence sentences.
+#: Identifier and wording of the known parts of notices, each of one sentence or several.
 SENTENCES = {
     "apache-2.0-short": "Licensed under the Apache License, Version 2.0",
     "apache-2.0-grant": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-2.0-use": "you may not use this file except in compliance with the License",
     "apache-2.0-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-2.0-copy-below": "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0",
     "mit-short": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
@@ -34,10 +35,11 @@ SENTENCES = {
     "public-domain": "This work has been placed in the public domain",
 }
 
-#: Licence and the sentences that state it, in their order.
+#: Licence and the wordings that state it, in their order.
 RULES = [
     ("Apache-2.0", ["apache-2.0-short"]),
     ("Apache-2.0", ["apache-2.0-grant", "apache-2.0-use", "apache-2.0-copy"]),
+    ("Apache-2.0", ["apache-2.0-grant", "apache-2.0-use", "apache-2.0-copy-below"]),
     ("Apache-2.0", ["apache-2.0-grant"]),
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
@@ -54,8 +56,9 @@ RULES = [
     ("Public-Domain", ["public-domain"]),
 ]
 
-#: A sentence ends at a blank line, or at a mark that a blank follows; a semicolon ends one too.
-SENTENCE_END = r"[.!?;:]+\s+|\n\s*\n"
+#: A sentence ends at a line without letters and digits (blank, or only the mark of a comment), or
+#: at a mark that a blank follows; a semicolon ends one too.
+SENTENCE_END = r"[.!?;:]+\s+|\n[^\p{L}\p{N}]*\n"
 
 
 def normalised(text: Column) -> Column:
@@ -68,7 +71,8 @@ def scan_licenses(
     sentences: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None,
 ) -> DataFrame:
     """One row per document and notice: the id, ``license``, ``first_sentence`` (its place among
-    the document's sentences, from 0), ``n_sentences`` of the matched rule and ``sentence_ids``.
+    the document's sentences, from 0), ``n_sentences`` of the matched rule and ``sentence_ids``, the
+    rule's wordings.
 
     A rule matches where its sentences follow each other among the document's licence sentences;
     unknown sentences may stand between them.  Where several rules match from one sentence on,
@@ -79,11 +83,15 @@ def scan_licenses(
     """
     spark = docs.sparkSession
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = spark.createDataFrame([*sentences.items()], "sentence_id string, wording string").select(
-        "sentence_id", normalised(F.col("wording")).alias("sentence")
-    )
+    parts = F.filter(F.transform(F.split("wording", SENTENCE_END), normalised), lambda part: part != "")
+    wordings = spark.createDataFrame([*sentences.items()], "sentence_id string, wording string").select("sentence_id", parts.alias("parts"))
+    parts_of = {row["sentence_id"]: row["parts"] for row in wordings.collect()}
+    # Wordings may have sentences in common, so a sentence has one number wherever it stands.
+    number = {part: n for n, part in enumerate(sorted({part for own in parts_of.values() for part in own}))}
+    known = spark.createDataFrame([*number.items()], "sentence string, number int")
+    numbered = [(name, ids, [number[part] for i in ids for part in parts_of[i]]) for name, ids in rules]
     wanted = spark.createDataFrame(
-        [(name, ids[0], ids) for name, ids in rules], "license string, head string, ids array<string>"
+        [(name, ids, own[0], own) for name, ids, own in numbered], "license string, ids array<string>, head int, numbers array<int>"
     )
     # A sentence may go on in the next line, but a notice may also follow a line without a full stop.
     with_lines = F.when(
@@ -92,18 +100,23 @@ def scan_licenses(
     found = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .select("id", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
-        .select("id", "place", F.explode(with_lines).alias("sentence"))
+        .select("id", "place", F.posexplode(with_lines).alias("line", "sentence"))
         .withColumn("sentence", normalised(F.col("sentence")))
         .join(F.broadcast(known), "sentence")
+        .groupBy("id", "place")
+        .agg(F.array_sort(F.collect_set(F.struct("line", "number"))).alias("own"))
+        # Lines count for themselves only where the whole sentence is not known.
+        .withColumn("own", F.when(F.col("own")[0]["line"] == 0, F.slice("own", 1, 1)).otherwise(F.col("own")))
+        .select("id", F.transform("own", lambda o: F.struct(F.col("place"), o["line"], o["number"])).alias("own"))
         .groupBy("id")
-        .agg(F.array_sort(F.collect_set(F.struct("place", "sentence_id"))).alias("found"))
+        .agg(F.array_sort(F.flatten(F.collect_list("own"))).alias("found"))
     )
     matches = (
         found.select("id", "found", F.posexplode("found").alias("k", "first"))
-        .join(F.broadcast(wanted), F.col("first.sentence_id") == F.col("head"))
-        .where(F.slice("found.sentence_id", F.col("k") + 1, F.size("ids")) == F.col("ids"))
+        .join(F.broadcast(wanted), F.col("first.number") == F.col("head"))
+        .where(F.slice("found.number", F.col("k") + 1, F.size("numbers")) == F.col("numbers"))
         .groupBy("id", "k", "first")
-        .agg(F.max(F.struct(F.size("ids").alias("n"), "license", "ids")).alias("rule"))
+        .agg(F.max(F.struct(F.size("numbers").alias("n"), "license", "ids")).alias("rule"))
         .groupBy("id")
         .agg(F.array_sort(F.collect_list(F.struct("k", "first.place", "rule"))).alias("matches"))
     )
