@@ -33,8 +33,6 @@ SIMILARITY_PERCENT = 75
 SKETCH = 256
 #: Two sketches of sets that are 75 % alike share fewer values with a chance of about 1e-9.
 LEAST_SHARED = 150
-#: Sets up to this size fit into a sketch together with every set that is 75 % alike.
-WHOLE_SETS = SKETCH * SIMILARITY_PERCENT // 100
 CELL_MEMBERS = 4096
 LOG2_SLOTS = 16
 
@@ -96,7 +94,7 @@ def _list_members(nodes: DataFrame, tables: SavedTables) -> tuple[DataFrame, Bro
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             value, size = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
-            shared = np.where(size <= WHOLE_SETS, -(-size * SIMILARITY_PERCENT // 100), LEAST_SHARED)
+            shared = np.minimum(-(-size * SIMILARITY_PERCENT // 100), LEAST_SHARED)
             row = np.repeat(np.arange(len(size)), size)
             frequencies = _frequency(sent.value, value >> 32)
             order = np.lexsort((value, frequencies, row))

@@ -46,6 +46,9 @@ def made_up_rows():
     texts += [f"{passage} {sentence(rng, n)}" for n in (5, 10, 15, 20, 25, 40, 100) for _ in range(6)]
     chain = sentence(rng, 300).split(" ")
     texts += [" ".join(chain[k : k + 200]) for k in range(0, 100, 10)]
+    # A passage of 145 shingles that many texts quote: with 48 shingles of its own, one is just 75 % alike.
+    quoted = sentence(rng, 149)
+    texts += [quoted, f"{quoted} {sentence(rng, 48)}"] + [f"{quoted} {sentence(rng, 100)}" for _ in range(30)]
     rng.shuffle(texts)
     return [(7 * i + 1, text) for i, text in enumerate(texts)]
 
