@@ -192,8 +192,8 @@ def train(
     )
     # Only about four times the wanted number of texts is ranked, however many a language has.
     share = F.lit(0.0)
-    for row in labelled.groupBy("lang").count().collect():
-        share = F.when(F.col("lang") == row["lang"], min(1.0, 4 * texts_per_language / row["count"])).otherwise(share)
+    for row in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect():
+        share = F.when(F.col("lang") == row["lang"], min(1.0, 4 * texts_per_language / max(1, row["texts"]))).otherwise(share)
     place = F.xxhash64("text", F.lit(1))
     sample = (
         labelled.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share)

@@ -27,6 +27,13 @@ def test_held_out_texts_and_switches(spark):
     assert [i for i, r in labels.items() if r["lang_pred"] == "und"] == [0, 1, 2, 4]
 
 
+def test_language_of_many_copies_is_learnt(spark):
+    rng = random.Random(4)
+    copied = [text_in(rng, "aa", 50) for _ in range(3)] * 400
+    rows = [(i, text, "aa", None) for i, text in enumerate(copied)] + [(i, text_in(rng, "bb", 50), "bb", None) for i in range(20)]
+    assert language_id.train(spark.createDataFrame(rows, SCHEMA), texts_per_language=5).languages == ["aa", "bb"]
+
+
 def test_nothing_to_learn_or_label(spark):
     empty = spark.createDataFrame([], SCHEMA)
     model = language_id.train(empty)
