@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, url_filter, vector_search, warc
-from cinemill.session import fresh_dir
+from cinemill.llm import byte_encoding, decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, url_filter, vector_search, warc
+from cinemill.session import SavedTables, fresh_dir
 from cinemill.sources.tables import read_table
 
 #: Host, path prefix and verdict of the crawl's address rules.
@@ -21,9 +21,9 @@ URL_RULES = [
 ]
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,3 +101,18 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares"
     )
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and of the bytes that they decode to."""
+    ranks = byte_encoding.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    tables = SavedTables(spark)
+    encoded = byte_encoding.encode_texts(read_table(spark, base_dir, "documents"), ranks, tables)
+    tokens = byte_encoding.token_table(ranks)
+    written = [b"%d " % i for i in range(len(tokens))]
+    counted = encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    decoded = byte_encoding.decode_ids(counted, {"decoded": tokens, "written": written})
+    return tables.finish(decoded.select(
+        "doc_id", "n_tokens", F.sha2(F.rtrim(F.col("written").cast("string")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ))
