@@ -9,16 +9,19 @@ attention span crosses documents and no position is padding.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 END_ID = 1
 MAX_LENGTH = 2048
+LONG_TEXT = 200_000
 
 #: How byte-level vocabularies split text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,6 +45,25 @@ def load_encoding(tokenizer_json: bytes):
     return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_text(encoding, text: str, special: bool = False) -> np.ndarray:
+    """The text's token ids; with ``special``, strings of special tokens have their own ids.
+
+    Long texts are split into words here, since the encoder's own search fails on about a million
+    blanks in a row.
+    """
+    if len(text) < LONG_TEXT:
+        return encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+    names = encoding.special_tokens_set if special else set()
+    ids: list[int] = []
+    for part in re.split("(" + "|".join(map(re.escape, sorted(names))) + ")", text) if names else [text]:
+        if part in names:
+            ids.append(encoding.encode_single_token(part))
+        else:
+            for word in regex.finditer(SPLIT_PATTERN, part):
+                ids += encoding._encode_single_piece(word[0])
+    return np.array(ids, dtype=np.uint32)
+
+
 def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
     """Powers of two, none above ``max_length``, that add up to ``n``, longest first."""
     rest = n % max_length
@@ -72,7 +94,7 @@ def pack_documents(
             rows: list[tuple] = []
             pieces: list[np.ndarray] = []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode_text(encoding, text.as_py() or "", special=True), END_ID).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), max_length):
                     piece = ids[start : start + length]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import byte_encoding, decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, url_filter, vector_search, warc
+from cinemill.llm import byte_encoding, decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, token_alignment, url_filter, vector_search, warc
 from cinemill.session import SavedTables, fresh_dir
 from cinemill.sources.tables import read_table
 
@@ -116,3 +116,16 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2(F.rtrim(F.col("written").cast("string")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary line up in each document."""
+    tables = SavedTables(spark)
+    aligned = token_alignment.align_tokens(
+        read_table(spark, base_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digested = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links")
+    return tables.finish(token_alignment.count_links(digested, tables).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    ))

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinemill.llm import packing
@@ -40,3 +41,13 @@ def test_empty_table_and_wrong_length(spark, vocabulary):
     assert packing.pack_documents(empty, vocabulary).count() == 0
     with pytest.raises(ValueError):
         packing.pack_documents(empty, vocabulary, max_length=1000)
+
+
+def test_a_million_blanks_are_encoded_like_any_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_500_000 + "x", "word <|endoftext|> " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(path)
+    for row in packing.pack_documents(docs, path).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "ids"))).alias("pieces")).collect():
+        ids = [i for piece in row.pieces for i in piece.ids]
+        assert ids == [*tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids, packing.END_ID]
