@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.llm import byte_encoding, decontamination, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, token_alignment, url_filter, vector_search, warc
+from cinemill.llm import byte_encoding, decontamination, hard_negatives, language_id, license_scan, line_dedup, lm_scoring, near_dedup, packing, token_alignment, url_filter, vector_search, warc
 from cinemill.session import SavedTables, fresh_dir
 from cinemill.sources.tables import read_table
 
@@ -129,3 +129,11 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.finish(token_alignment.count_links(digested, tables).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     ))
+
+
+def mined_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hard negatives of every hundredth vector.  Every seventh vector counts with the label after
+    its own, as if it had been labelled wrongly."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", shifted)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)

@@ -53,14 +53,14 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
-    """``id`` and the vector with each component x as floor(scale * x), as 64-bit integers in
-    ``vector``.  Left out are null ids, null vectors, vectors with a null, NaN or infinite
+def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: float, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``id``, the vector with each component x as floor(scale * x), as 64-bit integers in
+    ``vector``, and the columns named in ``keep``.  Left out are null ids, null vectors, vectors with a null, NaN or infinite
     component, empty ones, and those of another length than most."""
     usable = F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & ~F.exists(
         vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     )
-    rows = vectors.where(usable).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.where(usable).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), *keep)
     length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +68,14 @@ def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: float
             values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             whole = np.floor(scale * values).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([row.tobytes() for row in whole], pa.binary())], names=["id", "vector"]
+                [batch.column(0), pa.array([row.tobytes() for row in whole], pa.binary()), *batch.columns[2:]],
+                names=["id", "vector", *keep],
             )
 
     kind = vectors.schema[id_col].dataType.simpleString()
-    return rows.where(F.size("vector") == (length["length"] if length else 0)).mapInArrow(scaled, f"id {kind}, vector binary")
+    return rows.where(F.size("vector") == (length["length"] if length else 0)).mapInArrow(
+        scaled, ", ".join([f"id {kind}, vector binary", *(f"{c} {vectors.schema[c].dataType.simpleString()}" for c in keep)])
+    )
 
 
 def routing_objects(vectors: DataFrame, n: int) -> np.ndarray:
