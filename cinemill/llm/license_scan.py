@@ -58,7 +58,7 @@ RULES = [
 
 #: A sentence ends at a line without letters and digits (blank, or only the mark of a comment), or
 #: at a mark that a blank follows; a semicolon ends one too.
-SENTENCE_END = r"[.!?;:]+\s+|\n[^\p{L}\p{N}]*\n"
+SENTENCE_END = r"[.!?;:]\s+|\n[^\p{L}\p{N}]*\n"
 
 
 def normalised(text: Column) -> Column:

@@ -113,3 +113,9 @@ def test_every_rule_finds_its_usual_notice(spark):
 def test_part_of_a_wording_is_no_notice(spark):
     docs = spark.createDataFrame([(1, "This program is free software: try it. You may obtain a copy of the License at\n\nour office.", None)], SCHEMA)
     assert license_scan.scan_licenses(docs).count() == 0
+
+
+def test_long_runs_of_marks_are_read_in_one_go(spark):
+    texts = ["." * 1_000_000, ". " * 500_000, "\n.!" * 300_000 + f" {license_scan.SENTENCES['mit-short']}..."]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA)
+    assert [(r["doc_id"], r["license"]) for r in license_scan.scan_licenses(docs).collect()] == [(2, "MIT")]
