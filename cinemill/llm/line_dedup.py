@@ -129,10 +129,11 @@ def remove_repeated_lines(
     the same one; the first occurrence always stays.  Blanks around a line do not count, and
     blank lines inside a removed run go with it.  A document whose lines are all copies ends up
     with an empty text.  Null and empty texts are returned as they are, rows that repeat both
-    id and text are treated alike, null ids come first, and all other columns are kept.
+    id and text are treated alike, null ids come first, and all other columns are kept, but a column
+    ``removed_runs`` of an earlier run is replaced.
     """
     runs = repeated_runs(docs, id_col, text_col, min_words).withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
-    packed = docs.select(F.struct("*").alias("_row"))
+    packed = docs.drop("removed_runs").select(F.struct("*").alias("_row"))
     text = F.col("_row")[text_col]
     lines = F.split(text, "\n")
     kept = F.transform(
@@ -142,8 +143,9 @@ def remove_repeated_lines(
         ),
         lambda part: F.slice(lines, part["from"] + 1, part["to"] - part["from"]),
     )
+    # The runs grow with the documents, so they are joined alike at every size and never broadcast.
     joined = packed.join(
-        runs, F.col("_row")[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash")), "left"
+        runs.hint("merge"), F.col("_row")[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash")), "left"
     )
     new_text = F.when(F.col("runs").isNull(), text).otherwise(F.array_join(F.flatten(kept), "\n"))
     return joined.select(
