@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinemill.llm import decontamination, language_id, line_dedup, near_dedup, packing
 from cinemill.llm.queries import tokenizer_file
-from cinemill.session import checkpointed
+from cinemill.session import SavedTables
 from cinemill.sources.tables import read_table
 
 #: Documents whose words speak for no language by at least this mean probability are no prose.
@@ -49,9 +49,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
     name = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     found = decontamination.find_contamination(
-        docs.select("text", name.alias("name")), read_table(spark, sf_dir, "benchmark"), "name"
-    )
-    return docs.join(found.where(F.size("items") > 0).select("name").distinct(), name == F.col("name"), "left_anti")
+        docs.select("text", name.alias("leak")), read_table(spark, sf_dir, "benchmark"), "leak"
+    ).where(F.size("items") > 0).select("leak").distinct()
+    return docs.join(found, name == found["leak"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the ``documents`` table in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, saved, tables = read_table(spark, sf_dir, "documents"), None, SavedTables(spark)
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        docs = tables.save(stage(spark, docs, sf_dir))
+        if saved is not None:
+            tables.remove(saved)
+        saved = docs
     return docs
