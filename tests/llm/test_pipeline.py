@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cinemill.session import checkpointed
 from tests.llm.texts import ODD_TEXTS, edited
@@ -24,7 +26,8 @@ def test_stages_take_out_what_they_should_and_keep_the_rest(spark, tmp_path):
     rows = [(i, text, "en" if i % 2 else "de", None, len(text), "x") for i, text in texts.items()]
     rows += [(200 + i, text, None, None, None, None) for i, text in enumerate(ODD_TEXTS)] + [(None, item, "en", None, 1, None), rows[5]]
     spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    docs = first = spark.createDataFrame(rows, SCHEMA)
+    clashing = {name: F.lit("x") for name in ("name", "leak", "removed_runs", "id")}
+    docs = first = spark.createDataFrame(rows, SCHEMA).withColumns(clashing)
     after = []
     for _, stage in corpus_pipeline.STAGES:
         docs = checkpointed(stage(spark, docs, str(tmp_path)))
