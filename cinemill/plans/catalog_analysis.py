@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cinemill.functions import half_up_mean_int_sql, half_up_mean_sql
 from cinemill.operators import filters, grouping, pairs, ranking
 from cinemill.session import job_session
+from cinemill.sources.outputs import check_replaceable
 from cinemill.sources.tables import read_table
 
 # The catalogue's conventions.
@@ -538,22 +539,42 @@ FROM ({CONTRAST_PAIRS_DUCKDB}) QUALIFY rank <= 30"""
 
 # ---------------------------------------------------------------- command line
 
+#: Each report as a function of the valid rows.
 REPORTS = {
-    "year_stats": year_stats, "genre_stats": genre_stats, "country_stats": country_stats,
-    "director_stats": director_stats, "top_rated": top_rated, "contrast_pairs": contrast_pairs,
+    "year_stats": year_stats_of,
+    "genre_stats": lambda valid: value_stats_of(genre_rows_of(valid), "genre"),
+    "country_stats": lambda valid: value_stats_of(country_rows_of(valid), "country"),
+    "director_stats": lambda valid: value_stats_of(director_rows_of(valid), "directors"),
+    "top_rated": lambda valid: top_rated_of(valid, SHOWN_TOP_RATED),
+    "contrast_pairs": contrast_pairs_of,
 }
 
 
+def write_reports(catalog: DataFrame, output_dir: str) -> DataFrame:
+    """Write the six reports on ``catalog``, each to the folder of its name in place of an earlier one.
+    Returns one row per report: ``report`` and ``row_count``."""
+    spark, valid, sizes = catalog.sparkSession, valid_movies_of(catalog), []
+    paths = {name: check_replaceable(spark, f"{output_dir.rstrip('/')}/{name}") for name in REPORTS}
+    for name, path in paths.items():
+        REPORTS[name](valid).write.mode("overwrite").parquet(path)
+        sizes.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(sizes, "report string, row_count bigint")
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Write the six catalogue reports, each as a new Parquet folder of its name."""
+    """Write the six catalogue reports, each as a Parquet folder of its name."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("input_dir", help="folder that holds movie_catalog.parquet")
-    parser.add_argument("output_dir")
+    parser.add_argument("output_dir", help="folder for the reports; earlier ones there are replaced")
     args = parser.parse_args(argv)
     spark = job_session("catalog-analysis")
-    for name, report in REPORTS.items():
-        report(spark, args.input_dir).write.parquet(f"{args.output_dir}/{name}")
-    return 0
+    try:
+        for row in write_reports(read_catalog(spark, args.input_dir), args.output_dir).collect():
+            print(f"{row.report}: {row.row_count} rows")
+        return 0
+    except Exception as exc:  # report and signal failure to the scheduler
+        print(f"catalog analysis failed: {exc}", file=sys.stderr)
+        return 1
 
 
 if __name__ == "__main__":

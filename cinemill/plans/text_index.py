@@ -17,6 +17,8 @@ from cinemill.functions import WHITESPACE_CLASS
 from cinemill.plans.word_count import corpus
 from cinemill.session import fresh_dir, job_session
 from cinemill.sources import hashed
+from cinemill.sources.outputs import check_replaceable
+from cinemill.sources.tables import table_path
 
 INDEX_PARTS = 64
 KEYWORDS = 10
@@ -89,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = job_session("text-index")
     try:
         if args.command == "build":
-            write_index(corpus(spark, args.input_dir), args.index)
+            write_index(corpus(spark, args.input_dir), check_replaceable(spark, args.index, [table_path(args.input_dir, "corpus_lines")]))
         else:
             for row in find_word(spark, args.index, args.word).orderBy("file_name").toLocalIterator():
                 print(f"{row.file_name}\t{row['count']}\t{','.join(map(str, row.line_nos))}")

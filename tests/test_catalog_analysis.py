@@ -109,7 +109,8 @@ def test_top_contrast_pairs_equal_sorted_full_pairs(spark, sf_small):
     assert [tuple(r)[1:] for r in top] == [tuple(r) for r in full]
 
 
-def test_analysis_job_writes_the_six_reports(spark, sf_tiny, tmp_path):
-    assert ca.main([sf_tiny, str(tmp_path)]) == 0
-    for name, report in ca.REPORTS.items():
-        assert multiset(spark.read.parquet(f"{tmp_path}/{name}").collect()) == multiset(report(spark, sf_tiny).collect())
+def test_analysis_job_writes_the_six_reports_again_and_again(spark, sf_tiny, tmp_path):
+    for _ in range(2):
+        assert ca.main([sf_tiny, str(tmp_path)]) == 0
+    for name in ca.REPORTS:
+        assert multiset(spark.read.parquet(f"{tmp_path}/{name}").collect()) == multiset(getattr(ca, name)(spark, sf_tiny).collect())

@@ -121,20 +121,36 @@ def test_preview_cuts_text(spark, sf_small):
     assert ids == sorted(ids)
 
 
-def test_cleaning_job_writes_table(spark, sf_tiny, tmp_path):
+def test_cleaning_job_replaces_earlier_output(spark, sf_tiny, tmp_path):
     import io
 
-    out = io.StringIO()
-    cc.run(spark, sf_tiny, str(tmp_path / "cleaned"), out=out)
-    cc.run(spark, sf_tiny, str(tmp_path / "cleaned"), out=out)
-    from cinemill.sources.versioned import current_version
-
-    assert current_version(spark, str(tmp_path / "cleaned")).endswith("v=00000002")
-    written = spark.read.parquet(current_version(spark, str(tmp_path / "cleaned")))
-    assert multiset(written.collect()) == multiset(cc.catalog_cleaning(spark, sf_tiny).collect())
+    out, path = io.StringIO(), str(tmp_path / "cleaned")
+    for _ in range(2):
+        cc.run(cc.read_catalog(spark, sf_tiny), lambda rows: cc.parquet_copy(rows, path), out=out)
+    assert multiset(spark.read.parquet(path).collect()) == multiset(cc.catalog_cleaning(spark, sf_tiny).collect())
     assert "schema:" in out.getvalue() and "missing values:" in out.getvalue()
 
 
+def test_csv_copy_replaces_earlier_output(spark, sf_tiny, tmp_path):
+    cleaned = cc.catalog_cleaning(spark, sf_tiny)
+    cc.csv_copy(cleaned.limit(7), str(tmp_path / "csv"))
+    assert multiset(cc.csv_copy(cleaned, str(tmp_path / "csv")).collect()) == multiset(cleaned.collect())
+
+
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    from cinemill.sources.outputs import check_replaceable
+
+    other = tmp_path / "other"
+    other.mkdir()
+    check_replaceable(spark, str(other))
+    (other / "notes.txt").write_text("made up for the test")
+    with pytest.raises(ValueError):
+        check_replaceable(spark, str(other))
+    for path in (tmp_path, tmp_path / "in", tmp_path / "in" / "out"):
+        with pytest.raises(ValueError):
+            check_replaceable(spark, str(path), [str(tmp_path / "in")])
+
+
 def test_exact_quantiles_of_many_values_without_reused_exchanges(spark):
     from cinemill.operators import quantiles
 
