@@ -201,8 +201,12 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(members: DataFrame, nodes: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """All pairs of a list between different components whose sketches may be alike.
+def _remaining_pairs(members: DataFrame, nodes: DataFrame, frequencies: Broadcast, every: bool = False) -> DataFrame:
+    """Pairs (``a``, ``b``) of a list between different components whose sketches may be alike.
+
+    One link is enough to join two components, so of each pair of components (``low_root``,
+    ``high_root``) only the pair of nodes that has most in common is returned, and ``n``, the number of
+    pairs that it stands for; with ``every`` all of them are.
 
     Long lists are cut into blocks, and each pair of blocks is one cell of bounded size.  A pair
     comes from one list only, that of the rarest value in both sketches: a sketch that is listed
@@ -233,7 +237,7 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame, frequencies: Broadcas
         rarer[number[held]] = (often < own_often) | ((often == own_often) & (signed < own))
         # Only sets of similar size can be alike, and these stand next to each other.
         ends = np.searchsorted(n, n * 100 // SIMILARITY_PERCENT, side="right")
-        found = [np.empty((2, 0), dtype=np.int64)]
+        found = [np.empty((3, 0), dtype=np.int64)]
         for i, end in enumerate(ends):
             others = i + 1 + np.flatnonzero(root[i + 1 : end] != root[i])
             marked[number[i][held[i]]] = True
@@ -247,12 +251,34 @@ def _remaining_pairs(members: DataFrame, nodes: DataFrame, frequencies: Broadcas
             # Both sketches are complete up to the smaller of their last values.
             last = np.minimum(value[others, SKETCH - 1], value[i, SKETCH - 1])
             either = (value[others] <= last[:, None]).sum(axis=1) + np.searchsorted(value[i], last, side="right") - shared
-            others = others[whole | (shared * SKETCH >= LEAST_SHARED * either)]
-            found.append(np.stack([np.full(len(others), node[i]), node[others]]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            close = whole | (shared * SKETCH >= LEAST_SHARED * either)
+            found.append(np.stack([np.full(close.sum(), i), others[close], shared[close]]))
+        i, j, shared = np.concatenate(found, axis=1)
+        roots, n = np.sort(np.stack([root[i], root[j]]), axis=0), np.ones(len(i), dtype=np.int64)
+        if not every:
+            order = np.argsort(-shared, kind="stable")
+            roots, first, n = np.unique(roots[:, order], axis=1, return_index=True, return_counts=True)
+            i, j, shared = (x[order][first] for x in (i, j, shared))
+        return pa.table({
+            "a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]),
+            "low_root": roots[0], "high_root": roots[1], "shared": shared, "n": n,
+        })
+
+    found = cells.groupBy("value", "low", "high").applyInArrow(
+        compare, "a long, b long, low_root long, high_root long, shared long, n long"
+    )
+    if every:
+        return found.select("a", "b").distinct()
+    return found.groupBy("low_root", "high_root").agg(
+        F.max(F.struct("shared", "a", "b")).alias("best"), F.sum("n").alias("n")
+    ).select("best.a", "best.b", "low_root", "high_root", "n")
 
-    return cells.groupBy("value", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of lists that hold several components, with the component's ``root``."""
+    current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return current.join(mixed.select("value"), "value")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -287,13 +313,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     tested = tables.save(_estimated(_star_pairs(members), listed))
     links = tables.save(_verified(tested, listed, docs, id_col, text_col))
     roots = connected_components(links, tables)
-    current = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = current.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    current = tables.save(current.join(mixed.select("value"), "value"))
-    pairs = tables.save(_remaining_pairs(current, listed, frequencies).join(tested, ["a", "b"], "left_anti"))
+    current = tables.save(_still_apart(members, roots))
+    offered = tables.save(_remaining_pairs(current, listed, frequencies))
+    pairs = tables.save(offered.select("a", "b").join(tested, ["a", "b"], "left_anti"))
     if not pairs.isEmpty():
-        links = links.unionByName(tables.save(_verified(pairs, listed, docs, id_col, text_col)))
+        linked = tables.save(_verified(pairs, listed, docs, id_col, text_col))
+        links = links.unionByName(linked)
         roots = connected_components(links, tables)
+    else:
+        linked = pairs
+    # Where that pair turns out to be too different, the others that it stood for are looked at.
+    failed = offered.where("n > 1").join(linked, ["a", "b"], "left_anti")
+    failed = tables.save(failed.select(F.explode(F.array("low_root", "high_root")).alias("root")).distinct())
+    if not failed.isEmpty():
+        again = _still_apart(current.join(failed, "root", "left_semi").select("value", "node"), roots)
+        seen = tested.unionByName(pairs)
+        pairs = tables.save(_remaining_pairs(again, listed, frequencies, every=True).join(seen, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            links = links.unionByName(tables.save(_verified(pairs, listed, docs, id_col, text_col)))
+            roots = connected_components(links, tables)
     grouped = names.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = grouped.groupBy("root").agg(F.min("first").alias("chosen"))
     found = grouped.join(named, "root").select("key_1", "key_2", "chosen")

@@ -87,3 +87,20 @@ def test_components_of_chains_and_stars(spark):
     assert len({roots[i] for i in range(1000, 1200)}) == 1
     assert roots[0] != roots[1000] and len(roots) == 301
     assert connected_components(links.limit(0), SavedTables(spark)).count() == 0
+
+
+def test_candidates_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    verified, sizes = near_dedup._verified, []
+
+    def counted(pairs, *others):
+        sizes[-1] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    rng = random.Random(8)
+    base = sentence(rng, 300)
+    for n in (150, 300):
+        sizes.append(0)
+        docs = spark.createDataFrame([(i, edited(rng, base, 4), None, None) for i in range(n)], SCHEMA)
+        assert near_dedup.near_duplicate_groups(docs).where("kept").count() < n / 5
+    assert sizes[1] < 3 * sizes[0]
