@@ -80,6 +80,31 @@ def kv_hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_keys_of(read_table(spark, base_dir, "kv_writes"), read_table(spark, base_dir, "kv_reads"))
 
 
+def replica_load_of(writes: DataFrame, reads: DataFrame) -> DataFrame:
+    """Per clock hour and host: distinct writes and reads, reads that found nothing, and the requests of
+    the busiest minute.
+
+    Requests are counted per minute first and hours are made of minutes, so both logs are read once.
+    """
+    answers = replay_of(writes, reads).select("read_id", (F.col("status") == "not_found").alias("missed"))
+    sets = writes.groupBy("write_id").agg(F.min(F.struct(F.col("set_at").alias("at"), "host")).alias("r")).select("r.*", F.lit("write").alias("kind"))
+    gets = reads.groupBy("read_id").agg(F.min(F.struct(F.col("read_at").alias("at"), "host")).alias("r")).join(answers, "read_id").select(
+        "r.*", F.when(F.col("missed"), "miss").otherwise("read").alias("kind")
+    )
+    minutes = sets.unionByName(gets).groupBy(F.date_trunc("minute", "at").cast("timestamp_ntz").alias("minute"), "host").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("write", "read", "miss")), F.count("*").alias("requests")
+    )
+    return minutes.groupBy(F.date_trunc("hour", "minute").cast("timestamp_ntz").alias("hour"), "host").agg(
+        F.sum("write").alias("writes"), F.sum(F.col("read") + F.col("miss")).alias("reads"), F.sum("miss").alias("not_found"),
+        F.max("requests").alias("peak_minute_requests"),
+    )
+
+
+def kv_replica_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The load of every service replica by the hour, to decide how many are needed."""
+    return replica_load_of(read_table(spark, base_dir, "kv_writes"), read_table(spark, base_dir, "kv_reads"))
+
+
 def apply_writes_job(spark: SparkSession, writes_path: str, state_path: str) -> DataFrame:
     """Fold a SET log (Parquet) into the state table at ``state_path``.
 
@@ -152,3 +177,13 @@ SELECT key, writes, reads,
   CAST((2 * 10000 * (writes + reads) + (SELECT sum(writes + reads) FROM b))
        // (2 * (SELECT sum(writes + reads) FROM b)) AS DOUBLE) / 100 AS traffic_percent
 FROM b"""
+
+KV_REPLICA_LOAD_DUCKDB = f"""
+WITH requests AS (
+  SELECT DISTINCT ON (write_id) set_at AS moment, host, 0 AS is_read, 0 AS missed FROM kv_writes UNION ALL
+  SELECT read_at, host, 1, CAST(status = 'not_found' AS INTEGER)
+  FROM (SELECT DISTINCT ON (read_id) read_id, host FROM kv_reads) JOIN ({KV_READ_REPLAY_DUCKDB}) USING (read_id)),
+minutes AS (SELECT date_trunc('minute', moment) AS minute, host, count(*) AS n, sum(is_read) AS reads, sum(missed) AS missed FROM requests GROUP BY ALL)
+SELECT CAST(date_trunc('hour', minute) AS TIMESTAMP) AS hour, host, CAST(sum(n - reads) AS BIGINT) AS writes, CAST(sum(reads) AS BIGINT) AS reads,
+  CAST(sum(missed) AS BIGINT) AS not_found, max(n) AS peak_minute_requests
+FROM minutes GROUP BY ALL"""
