@@ -81,12 +81,23 @@ class SavedTables:
         self._spark = spark
         self._folder = fresh_dir(spark, "steps")
         self._paths: list[tuple[DataFrame, str]] = []
+        self._names: list[str] = []
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Like :func:`checkpointed`, for a table that only this run needs."""
+    def save(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        """Like :func:`checkpointed`, for a table that only this run needs.
+
+        With ``key`` the rows are saved in buckets by that column, so that a join or grouping by it
+        reads them in place and need not shuffle them.
+        """
         path = f"{self._folder}/{len(self._paths)}"
-        df.write.parquet(path)
-        saved = self._spark.read.parquet(path)
+        if key is None:
+            df.write.parquet(path)
+            saved = self._spark.read.parquet(path)
+        else:
+            self._names.append(f"saved_{uuid.uuid4().hex}")
+            buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            df.write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(self._names[-1])
+            saved = self._spark.table(self._names[-1])
         self._paths.append((saved, path))
         return saved
 
@@ -101,5 +112,7 @@ class SavedTables:
     def finish(self, result: DataFrame) -> DataFrame:
         """Save the result, remove this run's other tables and return the saved result."""
         result = checkpointed(result)
+        for name in self._names:
+            self._spark.sql(f"DROP TABLE {name}")
         self._delete(self._folder)
         return result
