@@ -27,7 +27,7 @@ from cinemill.llm.packing import SPLIT_PATTERN
 from cinemill.session import SavedTables
 
 #: Characters of text whose words share a list.
-BLOCK_CHARACTERS = 1 << 25
+BLOCK_CHARACTERS = 1 << 24
 #: Words, counted once per block, that share a bucket; a task holds the ids of one bucket's words.
 BUCKET_WORDS = 1 << 18
 
@@ -72,7 +72,7 @@ def numbered_words(docs: DataFrame, id_col: str, text_col: str, pattern: str) ->
         def block() -> pa.RecordBatch:
             flat = np.concatenate(places)
             order = np.argsort(-np.bincount(flat, minlength=len(numbers)), kind="stable")
-            rank = np.empty_like(order)
+            rank = np.empty(len(order), dtype=np.uint32)
             rank[order] = np.arange(len(order))
             words = list(numbers)
             return pa.RecordBatch.from_pydict({
@@ -160,7 +160,7 @@ def encode_texts(
             ids = ids.take(pa.array(np.argsort(numbers))).take(pa.array(unpacked(block["places"])))
         return pa.table({"id": blocks["ids"][0].values, "ids": regrouped(ids, np.cumsum([0, *block["counts"]]))})
 
-    blocks = tables.save(numbered_words(docs, id_col, text_col, pattern).withColumn("block", F.monotonically_increasing_id()))
+    blocks = tables.save(numbered_words(docs, id_col, text_col, pattern).withColumn("block", F.monotonically_increasing_id()), key="block")
     buckets = -(-(blocks.agg(F.sum("n_words")).first()[0] or 1) // BUCKET_WORDS)
     found = (
         blocks.select("block", "words").mapInArrow(deal, "home long, bucket long, steps binary, words binary")
