@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cinemill.llm.packing import SPLIT_PATTERN
+from cinemill.llm.words import bounds_of, row_chunks
 from cinemill.session import SavedTables
 
 #: Characters of text whose words share a list.
-BLOCK_CHARACTERS = 1 << 24
+BLOCK_CHARACTERS = 1 << 23
 #: Words, counted once per block, that share a bucket; a task holds the ids of one bucket's words.
 BUCKET_WORDS = 1 << 18
+#: Token ids that are decoded at once.
+DECODED_IDS = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -205,13 +209,16 @@ def decode_ids(encoded: DataFrame, tables: dict[str, list[bytes | None]], ids_co
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = [pa.array(table, pa.large_binary()) for table in shared.value]
-        for batch in batches:
-            cells = [x or b"" for x in batch.column(len(others)).to_pylist()]
-            ids, ends = np.frombuffer(b"".join(cells), dtype="<i4"), np.cumsum([0, *map(len, cells)]) // 4
-            found = [lookup.take(pa.array(ids)) for lookup in lookups]
-            if any(tokens.null_count for tokens in found):
-                raise ValueError("a token id is not in the vocabulary")
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(regrouped(tokens, ends) for tokens in found)], names=[*others, *tables])
+        for whole in batches:
+            size = pc.fill_null(pc.binary_length(whole.column(len(others))), 0).to_numpy(zero_copy_only=False)
+            for first, last in row_chunks(bounds_of(size), 4 * DECODED_IDS):
+                batch = whole.slice(first, last - first)
+                cells = [x or b"" for x in batch.column(len(others)).to_pylist()]
+                ids, ends = np.frombuffer(b"".join(cells), dtype="<i4"), bounds_of(size[first:last]) // 4
+                found = [lookup.take(pa.array(ids)) for lookup in lookups]
+                if any(tokens.null_count for tokens in found):
+                    raise ValueError("a token id is not in the vocabulary")
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(regrouped(tokens, ends) for tokens in found)], names=[*others, *tables])
 
     schema = StructType([*(encoded.schema[c] for c in others), *(StructField(name, BinaryType()) for name in tables)])
     return encoded.select(*others, ids_col).mapInArrow(decode, schema)
