@@ -27,7 +27,7 @@ from cinemill.session import SavedTables
 
 #: Characters of text that are aligned at once, and links whose pairs are numbered together.
 CHUNK_CHARACTERS = 1 << 21
-BLOCK_LINKS = 1 << 23
+BLOCK_LINKS = 1 << 21
 
 
 class Tokens(NamedTuple):
