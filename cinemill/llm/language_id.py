@@ -23,13 +23,17 @@ from cinemill.llm import chains, words
 UNKNOWN = "und"
 LOG2_FEATURES = 17
 LONGEST_CHAIN = 512
-#: Bounds of the training sample: texts per language, and characters taken from each.
-TEXTS_PER_LANGUAGE = 400
-CHARACTERS_PER_TEXT = 1500
+#: Bound of the training sample: passages per language.  Every labelled text is cut into passages of
+#: this many characters, and each of them can be chosen.
+PASSAGES_PER_LANGUAGE = 400
+PASSAGE_CHARACTERS = 1500
 #: Training chains join pieces of this many words from different texts, so that switches occur.
 PIECE_WORDS = 40
 PIECES_PER_CHAIN = 6
 ROUNDS = 20
+#: Bytes of training text whose features are held at once, and how many such groups make one step.
+FIT_BYTES = 1 << 17
+GROUPS_PER_STEP = 16
 
 
 @dataclass
@@ -73,10 +77,10 @@ def _slot(code: np.ndarray, kind: int) -> np.ndarray:
     return ((spread * np.uint32(0x85EBCA77)) >> np.uint32(32 - LOG2_FEATURES)).astype(np.int32)
 
 
-def word_features(column: pa.Array) -> Iterator[tuple[int, Features]]:
+def word_features(column: pa.Array, size: int = words.CHUNK_BYTES) -> Iterator[tuple[int, Features]]:
     """Features of all words of the column, in groups of whole rows with the first row's number."""
     data, bounds = words.text_bytes(column)
-    for first_row, last_row in words.row_chunks(bounds):
+    for first_row, last_row in words.row_chunks(bounds, size):
         part = data[bounds[first_row] : bounds[last_row]]
         own = bounds[first_row : last_row + 1] - bounds[first_row]
         starts, ends = words.word_spans(part, own, words.LETTERS_AND_DIGITS)
@@ -154,52 +158,52 @@ def fit(texts: list[str], languages: list[str]) -> Model:
         return model
     column, label = _training_chains(texts, [names.index(x) for x in languages])
     groups, at = [], 0
-    for _, group in word_features(column):
+    for _, group in word_features(column, FIT_BYTES):
         groups.append((group, label[at : at + int(group.counts.sum())]))
         at += int(group.counts.sum())
     squares, pair_squares = np.full((size, n), 1e-6), np.full((n, n), 1e-6)
     for _ in range(ROUNDS):
-        for group, own in groups:
-            expected = np.zeros((n, n))
-            given = forward_backward(group.scores(model.features), model.transitions, group.counts, expected)
-            error = -given
-            error[np.arange(len(own)), own] += 1
-            slope = group.gradient(error, size) - 0.1 * model.features
-            inner = np.ones(len(own), dtype=bool)
-            inner[words.bounds_of(group.counts)[:-1][group.counts > 0]] = False
-            inner = np.flatnonzero(inner)
-            seen = np.bincount(own[inner - 1] * n + own[inner], minlength=n * n).reshape(n, n)
+        for first in range(0, len(groups), GROUPS_PER_STEP):
+            slope, pairs = -0.1 * model.features.astype(np.float64), np.zeros((n, n))
+            for group, own in groups[first : first + GROUPS_PER_STEP]:
+                expected = np.zeros((n, n))
+                error = -forward_backward(group.scores(model.features), model.transitions, group.counts, expected)
+                error[np.arange(len(own)), own] += 1
+                slope += group.gradient(error, size)
+                inner = np.ones(len(own), dtype=bool)
+                inner[words.bounds_of(group.counts)[:-1][group.counts > 0]] = False
+                inner = np.flatnonzero(inner)
+                pairs += np.bincount(own[inner - 1] * n + own[inner], minlength=n * n).reshape(n, n) - expected
             squares += slope**2
-            pair_squares += (seen - expected) ** 2
+            pair_squares += pairs**2
             model.features += (0.3 * slope / np.sqrt(squares)).astype(np.float32)
-            model.transitions += 0.3 * (seen - expected) / np.sqrt(pair_squares)
+            model.transitions += 0.3 * pairs / np.sqrt(pair_squares)
     return model
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = TEXTS_PER_LANGUAGE,
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", passages_per_language: int = PASSAGES_PER_LANGUAGE,
 ) -> Model:
     """Fit a model to a bounded sample of the labelled texts.
 
-    From each language at most ``texts_per_language`` different texts are taken, chosen by hash, and
-    from each a stretch of at most ``CHARACTERS_PER_TEXT`` characters at a place that also
-    depends on the hash.  Rows without text or language are left out.
+    Whole texts are cut into passages of ``PASSAGE_CHARACTERS`` characters, and from each language at
+    most ``passages_per_language`` different ones are taken, chosen by hash.  Rows without text or
+    language are left out.
     """
-    size = F.greatest(F.lit(1), F.length("text") - F.lit(CHARACTERS_PER_TEXT))
-    stretch = F.substring(F.col("text"), (F.pmod(F.xxhash64("text"), size) + 1).cast("int"), F.lit(CHARACTERS_PER_TEXT))
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    # Only about four times the wanted number of texts is ranked, however many a language has.
+    # Only texts for about four times the wanted number of passages are cut, however many a language has.
     share = F.lit(0.0)
     for row in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect():
-        share = F.when(F.col("lang") == row["lang"], min(1.0, 4 * texts_per_language / max(1, row["texts"]))).otherwise(share)
-    place = F.xxhash64("text", F.lit(1))
+        share = F.when(F.col("lang") == row["lang"], min(1.0, 4 * passages_per_language / max(1, row["texts"]))).otherwise(share)
+    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("text", F.lit(1)), 11) / float(1 << 53) < share)
+    passages = chosen.select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARACTERS}}}"), F.lit(0))).alias("text"))
     sample = (
-        labelled.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < share)
-        .select("lang", place.alias("place"), stretch.alias("text")).dropDuplicates(["lang", "place"])
+        passages.where(F.col("text").rlike(r"\p{L}"))
+        .withColumn("place", F.xxhash64("text", F.lit(2))).dropDuplicates(["lang", "place"])
         .withColumn("n", F.row_number().over(W.partitionBy("lang").orderBy("place", "text")))
-        .where(F.col("n") <= texts_per_language)
+        .where(F.col("n") <= passages_per_language)
         .orderBy("lang", "n").select("text", "lang").toArrow()
     )
     return fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
