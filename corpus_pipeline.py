@@ -25,8 +25,12 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that are in none of the labelled languages."""
-    found = language_id.identify_languages(_with_row(docs), language_id.train(docs), "row")
+    """Drop documents without letters and, if there are labelled ones to learn from, those that are in
+    none of their languages."""
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(_with_row(docs), model, "row")
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select("row.*")
 
