@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from cinemill.functions import half_up_ratio
 from cinemill.operators import keyed
+from cinemill.sources import hashed
 from cinemill.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-15 00:00:00"
 WRITE_ORDER = ["set_at", "write_id"]
+STATE_PARTS = 64
 
 
 def state_of(writes: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -106,21 +108,14 @@ def kv_replica_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_writes_job(spark: SparkSession, writes_path: str, state_path: str) -> DataFrame:
-    """Fold a SET log (Parquet) into the state table at ``state_path``.
+    """Fold a SET log (Parquet) into the state table at ``state_path`` and return the state.
 
-    The new state is the reduction of the old state together with the new writes; since the
-    reduction keeps one row per key by (set_at, write_id), applying a batch twice, in any
-    order, or after a restart gives the same table.  The result is written to a new version
-    folder and only then made current, so a stop mid-write leaves the old state intact.
+    Writes are kept by key hash beside the state, and only the parts with keys of this log are
+    rewritten.  A log applied twice, in any order or after a stop gives the same table.
     """
-    from cinemill.sources.versioned import current_version, write_version
-
     writes = spark.read.parquet(writes_path).select("key", "value", *WRITE_ORDER)
-    current = current_version(spark, state_path)
-    if current is not None:
-        writes = writes.unionByName(spark.read.parquet(current))
-    write_version(spark, state_of(writes), state_path)
-    return spark.read.parquet(current_version(spark, state_path))
+    hashed.merge(spark, writes, f"{state_path}/writes", f"{state_path}/state", "key", state_of, STATE_PARTS)
+    return spark.read.parquet(f"{state_path}/state").drop(*hashed.LAYOUT)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -1,24 +1,19 @@
 """Running the continuous jobs with Structured Streaming.
 
-Each job reads a table as a stream of files, keeps its running result in Spark's state store
-(checkpointed), and hands every micro-batch's changed rows to ``foreachBatch``, which writes
-them into a new folder ``<log>/batch_id=<n>/attempt=<id>``.  A batch replayed after a restart
-writes a second attempt with the same rows; readers keep one attempt per batch, so every
-batch counts exactly once and no folder is ever replaced.  The current result is the newest
-row of each key across the batches; ``compact_log`` saves it as a snapshot so that later
-reads only look at the batches logged after it.
+Each job reads a table as a stream of files and keeps its running result in Spark's state store,
+with its progress in the checkpoint.  Every micro-batch's changed rows go to the partition
+``batch_id=<n>`` of a Parquet table.  A batch repeated after a restart replaces its partition, so
+every batch counts exactly once.  The current result is the newest row of each key.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemill.operators.keyed import winner_per_key
-from cinemill.sources.versioned import child_folders
+from cinemill.sources.batches import save_batch
 from cinemill.sources.tables import table_path
 
 
@@ -40,33 +35,9 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return (stream.option("maxFilesPerTrigger", max_files) if max_files else stream).parquet(source)
 
 
-def batch_folder(log_dir: str, batch_id: int) -> str:
-    """A new folder for one attempt at writing micro-batch ``batch_id``."""
-    return f"{log_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-
-
-def log_batches(log_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch into a new attempt folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(batch_folder(log_dir, batch_id))
-
-    return write
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All logged rows with their ``batch_id``, one finished attempt per batch.
-
-    An attempt is finished once it holds ``_SUCCESS``, which Spark writes last; what a stopped
-    attempt left behind is never read.  Finished attempts of one batch hold the same rows.
-    """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{log_dir}/batch_id=*/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    attempts = sorted(status.getPath().getParent().toString() for status in found or [])
-    chosen = {attempt.rsplit("/", 1)[0]: attempt for attempt in reversed(attempts)}
-    if not chosen:
-        return spark.read.parquet(log_dir).drop("attempt").limit(0)
-    return spark.read.option("basePath", log_dir).parquet(*chosen.values()).drop("attempt")
+def batches_to(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that saves each micro-batch to the table at ``path``."""
+    return lambda batch, batch_id: save_batch(batch, path, batch_id)
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -99,55 +70,8 @@ def run_until_caught_up(
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _snapshots_dir(log_dir: str) -> str:
-    return f"{log_dir.rstrip('/')}_snapshots"
-
-
-def _newest_snapshot(spark: SparkSession, log_dir: str) -> tuple[int, str] | None:
-    """(last batch covered, path) of the newest complete snapshot, or None."""
-    done = []
-    for name, complete in child_folders(spark, _snapshots_dir(log_dir), "upto="):
-        upto = name[len("upto="):].split("-", 1)[0]
-        if complete and upto.isdigit():
-            done.append((int(upto), f"{_snapshots_dir(log_dir)}/{name}"))
-    return max(done) if done else None
-
-
-def latest_rows(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """The newest logged row of every key (by batch), as ``cols``.
-
-    Starts from the newest complete snapshot (see :func:`compact_log`) and reads only the
-    batches logged after it; the batch number is a folder name, so older batches are not
-    even listed for reading.
-    """
-    return _latest_with_batch(spark, log_dir, keys, cols).select(*cols)
-
-
-def _latest_with_batch(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    log = read_log(spark, log_dir).select(*cols, "batch_id")
-    snapshot = _newest_snapshot(spark, log_dir)
-    if snapshot is not None:
-        upto, path = snapshot
-        log = spark.read.parquet(path).select(*cols, "batch_id").unionByName(
-            log.filter(F.col("batch_id") > F.lit(upto))
-        )
-    if not keys:
-        return log.orderBy(F.col("batch_id").desc()).limit(1)
-    return winner_per_key(log, list(keys), [-F.col("batch_id")], [*cols, "batch_id"])
-
-
-def compact_log(spark: SparkSession, log_dir: str, keys: Sequence[str], cols: Sequence[str]) -> str | None:
-    """Write the current result, with the batch each row came from, as a snapshot covering
-    every batch logged so far; later reads start from it.  Returns the newest snapshot's
-    path, or None when nothing has been logged.  Each snapshot is a new folder beside the
-    log (an unfinished one is ignored by readers)."""
-    newest = read_log(spark, log_dir).agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return None
-    existing = _newest_snapshot(spark, log_dir)
-    if existing is not None and existing[0] >= newest:
-        return existing[1]
-    current = _latest_with_batch(spark, log_dir, keys, cols).filter(F.col("batch_id") <= F.lit(newest))
-    path = f"{_snapshots_dir(log_dir)}/upto={newest}-{uuid.uuid4().hex[:12]}"
-    current.write.mode("errorifexists").parquet(path)
-    return path
+def newest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of every key from the newest batch that has one; without keys, the newest row."""
+    cols = [c for c in batches.columns if c not in (*keys, "batch_id")]
+    newest = batches.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("newest"))
+    return newest.where(F.col("newest").isNotNull()).select(*keys, "newest.*")

@@ -188,15 +188,8 @@ def test_read_csv_drops_byte_order_mark(spark, tmp_path, header):
 
 
 def test_writers_never_replace_a_folder(spark, tmp_path):
-    from cinemill.sources.versioned import current_version, write_version
-
     df = spark.createDataFrame([(1, "a")], "id long, name string")
     path = str(tmp_path / "out")
     write_csv(df, path)
     with pytest.raises(Exception):
         write_csv(df, path)
-    table = str(tmp_path / "table")
-    first = write_version(spark, df, table)
-    second = write_version(spark, df.limit(0), table)
-    assert first != second and current_version(spark, table) == second
-    assert spark.read.parquet(first).count() == 1

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemill.plans import catalog_analysis, catalog_ingest, compute_demos, kv_service, word_count
+from cinemill.sources.batches import save_batch
 from cinemill.streaming import jobs
-from cinemill.streaming.runner import latest_rows, log_batches, read_stream, run_until_caught_up
+from cinemill.streaming.replay import answer_reads
+from cinemill.streaming.runner import read_stream
 from tests.helpers import multiset
 
 PAIRS = [
@@ -32,32 +34,42 @@ def _land(spark, rows, folder):
 
 def test_restart_continues_without_double_counting(spark, sf_small, tmp_path):
     lines = spark.read.parquet(f"{sf_small}/corpus_lines.parquet")
-    base = str(tmp_path / "landing")
-    table = f"{base}/corpus_lines.parquet"
-    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
-    _land(spark, lines.filter(F.col("line_id") % 2 == 0), table)
-    run_until_caught_up(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), log_batches(log), checkpoint)
-    # A restart with nothing new changes nothing; new files are then counted once.
-    run_until_caught_up(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), log_batches(log), checkpoint)
-    _land(spark, lines.filter(F.col("line_id") % 2 == 1), table)
-    run_until_caught_up(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), log_batches(log), checkpoint)
-    final = latest_rows(spark, log, ["word"], ["word", "count"])
+    base, root = str(tmp_path / "landing"), str(tmp_path / "counts")
+    for part in (0, None, 1, 2):  # None: a restart with nothing new changes nothing
+        if part is not None:
+            _land(spark, lines.filter(F.col("line_id") % 3 == part), f"{base}/corpus_lines.parquet")
+        final = jobs.keep_current(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), ["word"], root)
     assert multiset(final.collect()) == multiset(word_count.word_counts(spark, sf_small).collect())
 
 
 def test_late_and_repeated_writes_in_later_batches(spark, sf_small, tmp_path):
     writes = spark.read.parquet(f"{sf_small}/kv_writes.parquet")
-    base = str(tmp_path / "landing")
-    table = f"{base}/kv_writes.parquet"
-    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
+    base, root = str(tmp_path / "landing"), str(tmp_path / "state")
     cut = writes.agg(F.percentile_approx("logged_at", 0.5)).first()[0]
     for part in (writes.filter(F.col("logged_at") < cut), writes.filter(F.col("logged_at") >= cut), writes.limit(50)):
-        _land(spark, part, table)
-        run_until_caught_up(jobs.kv_state_stream_of(read_stream(spark, base, "kv_writes")), log_batches(log), checkpoint)
-    final = latest_rows(spark, log, ["key"], ["key", "value", "set_at", "write_id"])
+        _land(spark, part, f"{base}/kv_writes.parquet")
+        final = jobs.keep_current(jobs.kv_state_stream_of(read_stream(spark, base, "kv_writes")), ["key"], root)
     assert multiset(final.collect()) == multiset(kv_service.kv_apply_writes(spark, sf_small).collect())
 
 
+def test_read_replay_restarts_part_way(spark, sf_small, tmp_path):
+    tables = {"kv_writes": "logged_at", "kv_reads": "read_at"}
+    base, root = str(tmp_path / "landing"), str(tmp_path / "replay")
+    whole = {name: spark.read.parquet(f"{sf_small}/{name}.parquet") for name in tables}
+    cuts = whole["kv_writes"].agg(F.percentile_approx("logged_at", F.array(F.lit(0.3), F.lit(0.7)))).first()[0]
+    for low, high in ((None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)):
+        for name, time in tables.items():
+            part = whole[name] if low is None else whole[name].where(F.col(time) >= F.lit(low))
+            _land(spark, part if high is None else part.where(F.col(time) < F.lit(high)), f"{base}/{name}.parquet")
+        answers = answer_reads(read_stream(spark, base, "kv_writes"), read_stream(spark, base, "kv_reads"), root)
+    _land(spark, whole["kv_reads"].orderBy("read_at").limit(20), f"{base}/kv_reads.parquet")  # copies of answered reads
+    answers = answer_reads(read_stream(spark, base, "kv_writes"), read_stream(spark, base, "kv_reads"), root)
+    assert multiset(answers.collect()) == multiset(kv_service.kv_read_replay(spark, sf_small).collect())
+    assert spark.read.schema("read_id long").parquet(f"{root}/late_reads").count() == 0
+    final = spark.read.parquet(f"{root}/answers")
+    assert final.select("batch_id").distinct().count() >= 2 and final.count() < answers.count()
+
+
 def test_drop_ingest_restart(spark, sf_small, tmp_path):
     drops = spark.read.parquet(f"{sf_small}/catalog_csv.parquet")
     base = str(tmp_path / "landing")
@@ -68,44 +80,14 @@ def test_drop_ingest_restart(spark, sf_small, tmp_path):
     jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
     jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
     _land(spark, drops.filter(F.col("file_id") != first_id), table)
-    jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
-    records = jobs.read_log(spark, f"{root}/records").drop("batch_id")
-    rejects = jobs.read_log(spark, f"{root}/rejects").drop("batch_id")
+    records, rejects = jobs.ingest_drops_stream(read_stream(spark, base, "catalog_csv"), root)
     assert multiset(records.collect()) == multiset(catalog_ingest.catalog_csv_ingest(spark, sf_small).collect())
     assert multiset(rejects.collect()) == multiset(catalog_ingest.catalog_csv_rejects(spark, sf_small).collect())
 
 
-def test_compacted_log_reads_the_same(spark, sf_small, tmp_path):
-    from cinemill.streaming.runner import compact_log
-
-    lines = spark.read.parquet(f"{sf_small}/corpus_lines.parquet")
-    base = str(tmp_path / "landing")
-    table = f"{base}/corpus_lines.parquet"
-    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "checkpoint")
-    for part in range(3):
-        _land(spark, lines.filter(F.col("line_id") % 3 == part), table)
-        run_until_caught_up(jobs.word_counts_stream_of(read_stream(spark, base, "corpus_lines")), log_batches(log), checkpoint)
-        assert compact_log(spark, log, ["word"], ["word", "count"]) is not None
-        assert compact_log(spark, log, ["word"], ["word", "count"]) is not None
-    final = latest_rows(spark, log, ["word"], ["word", "count"])
-    assert multiset(final.collect()) == multiset(word_count.word_counts(spark, sf_small).collect())
-    hits = str(tmp_path / "hits")
-    points = spark.read.parquet(f"{sf_small}/sample_points.parquet")
-    _land(spark, points, f"{base}/sample_points.parquet")
-    run_until_caught_up(jobs.hit_counts_stream_of(read_stream(spark, base, "sample_points")), log_batches(hits),
-                        str(tmp_path / "hits_checkpoint"))
-    compact_log(spark, hits, [], ["hits", "total"])
-    row = latest_rows(spark, hits, [], ["hits", "total"]).first()
-    whole = compute_demos.pi_hit_ratio(spark, sf_small).first()
-    assert (row.hits, row.total) == (whole.hits, whole.total)
-
-
-def test_unfinished_attempts_are_not_read(spark, tmp_path):
-    from cinemill.streaming.runner import read_log
-
-    log = str(tmp_path / "log")
-    spark.range(100).write.parquet(f"{log}/batch_id=0/attempt=b")
-    spark.range(40).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log}/batch_id=0/attempt=a")
-    assert read_log(spark, log).count() == 100
-    spark.range(100).write.parquet(f"{log}/batch_id=0/attempt=c")
-    assert read_log(spark, log).count() == 100
+def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
+    path = str(tmp_path / "batches")
+    save_batch(spark.range(40), path, 0)
+    save_batch(spark.range(7), path, 1)
+    save_batch(spark.range(100), path, 0)
+    assert {r.batch_id: r["count"] for r in spark.read.parquet(path).groupBy("batch_id").count().collect()} == {0: 100, 1: 7}
