@@ -58,3 +58,11 @@ def test_pair_grid_matches_brute_force(spark):
     los = [r for r in rows if r[3] <= 3.0]
     expected = [(h[0], h[1], h[2], h[3], lo[1], lo[2], lo[3], h[3] - lo[3]) for h in his for lo in los if h[0] == lo[0]]
     assert multiset(out) == multiset(expected)
+
+
+def test_pairs_of_one_busy_key_are_built_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 1000, raising=False)
+    df = spark.range(400).select(F.lit(1).alias("year"), "id", (F.col("id") % 2 * 9.0).alias("score"))
+    out = pairs.contrast_pairs(df, "year", ["id", "score"], ["id", "score"], "score", F.col("score") > 8, F.col("score") < 3, block=40)
+    per_task = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 200 and len(per_task) > 8
