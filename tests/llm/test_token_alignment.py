@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 import tokenizers
 
@@ -75,12 +76,25 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
 
 
 def test_overlapping_tokens_are_paired():
-    import numpy as np
-
     one, other = token_alignment.overlaps(np.array([2, 5, 6]), np.array([1, 5, 6]))
     assert list(zip(one.tolist(), other.tolist())) == [(0, 0), (0, 1), (1, 1), (2, 2)]
 
 
+def test_blocks_of_links_are_bounded_within_a_batch():
+    import pyarrow as pa
+
+    links = [np.arange(i, i + 30, dtype="<i8").tobytes() for i in range(20)] + [None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(21)), "links": pa.array(links, pa.binary())})
+    blocks = pa.Table.from_batches(token_alignment.numbered_links([batch, batch], 50)).to_pylist()
+    assert all(sum(block["counts"]) <= 60 for block in blocks)
+    assert [row["doc_id"] for block in blocks for row in block["rows"]] == 2 * list(range(21))
+    found = []
+    for block in blocks:
+        pairs = np.array(block["pairs"], dtype="<i8")[token_alignment.unpacked(block["places"])]
+        found += [part.tobytes() for part in np.split(pairs, np.cumsum(block["counts"])[:-1])]
+    assert found == 2 * [x or b"" for x in links]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     aligned = token_alignment.align_tokens(docs, folder("byte_bpe_50k.json"), folder("piece_bpe_32k.model"))
