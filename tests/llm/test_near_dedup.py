@@ -89,6 +89,21 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(links.limit(0), SavedTables(spark)).count() == 0
 
 
+def test_a_large_star_takes_one_round(spark):
+    class Counted(SavedTables):
+        saved = 0
+
+        def save(self, *args):
+            self.saved += 1
+            return super().save(*args)
+
+    tables = Counted(spark)
+    links = spark.createDataFrame([(0, i) for i in range(1, 3000)], "a long, b long")
+    assert connected_components(links, tables).select("root").distinct().count() == 1
+    # The links, the moves and the links that are left, and the result.
+    assert tables.saved == 4
+
+
 def test_candidates_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
     verified, sizes = near_dedup._verified, []
 
